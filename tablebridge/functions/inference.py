@@ -15,14 +15,16 @@ Everything here is a JVM expression, so typing a column is one aggregate.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..dialect import NULL_TOKENS
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INFINITY_PATTERN = r"(?i)^[+-]?(inf|infinity)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INFINITY_PATTERN = r"(?i)^[+-]?(inf|infinity)\z"
 
 
 def present(value: Column) -> Column:
@@ -94,3 +96,45 @@ def convert(v: Column, col_type: str) -> Column:
     if col_type == "string":
         return v
     return v.cast(col_type)
+
+
+# The same rules for field text inside Python tasks (store scans).
+_INT = re.compile(r"[+-]?[0-9]+")
+_NUM = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+_INF = re.compile(r"[+-]?(inf|infinity)", re.IGNORECASE)
+_TOKENS = frozenset(NULL_TOKENS)
+_LO, _HI = -(2 ** 63), 2 ** 63 - 1
+
+
+def present_text(v: str | None) -> str | None:
+    return None if v is None or v == "" or v in _TOKENS else v
+
+
+class ColumnStats:
+    """Running type facts of one column, mergeable across files."""
+
+    __slots__ = ("present", "int", "fits", "wide", "num", "bool")
+
+    def __init__(self):
+        self.present = 0
+        self.int = self.fits = self.wide = self.num = self.bool = True
+
+    def add(self, v: str | None) -> None:
+        if v is None:
+            return
+        self.present += 1
+        is_int = _INT.fullmatch(v) is not None
+        if is_int:
+            if self.fits and not (_LO <= int(v) <= _HI):
+                self.fits = False
+            if self.wide and len(v.lstrip("+-")) > 38:
+                self.wide = False
+        else:
+            self.int = False
+        if self.num and not is_int and _NUM.fullmatch(v) is None and _INF.fullmatch(v) is None:
+            self.num = False
+        if self.bool and v.lower() not in ("true", "false"):
+            self.bool = False
+
+    def as_dict(self) -> dict:
+        return {k: getattr(self, k) for k in self.__slots__}

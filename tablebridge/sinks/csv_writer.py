@@ -178,6 +178,7 @@ def write_sized_lines(lines: DataFrame, *, staging_root: str, header: str | None
     else:
         arranged = lines.sortWithinPartitions("_key")
     arranged = arranged.withColumn("_pid", F.spark_partition_id())
+    workspace.ship_package(spark)
     binned = arranged.mapInPandas(_bin_rows(target_bytes, header), _BIN_SCHEMA)
     # Every bin lives in one task, so the partitioned write needs no shuffle.
     (binned.sortWithinPartitions("_key", "_bin", "_seq")

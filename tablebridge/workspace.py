@@ -73,3 +73,35 @@ def retire(spark: SparkSession, path: str) -> str | None:
     aside = f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex[:8]}"
     storage.rename(spark, path, aside)
     return aside
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context).
+
+    Jobs that run Python inside tasks need the package on every executor; when
+    it is not installed there, a zip of it is added to the context's Python
+    files, which Spark distributes with the job.
+    """
+    import importlib.util
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    spec = importlib.util.find_spec("pyspark")
+    if spec is None:
+        return
+    target = os.path.join(tempfile.mkdtemp(prefix="tablebridge-py-"), "tablebridge.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.join("tablebridge", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
