@@ -216,15 +216,20 @@ def _assemble(spark: SparkSession, parts: list[str], folder: str) -> None:
 def write_csv_per_key(df: DataFrame, key_col: str, targets: dict[str, str], *,
                       header: bool = True, null_value: str = "",
                       target_bytes: int | None = None,
-                      order_col: str | None = None) -> dict[str, str]:
+                      order_col: str | None = None, keep_key: bool = True) -> dict[str, str]:
     """Write one committed CSV folder per value of ``key_col`` in one job.
 
     ``targets`` maps each key (as text) to its output path.  The key column
-    stays in the data.  Returns key -> path for the outputs written.
+    stays in the data unless ``keep_key`` is false.  Returns key -> path for the
+    outputs written.
     """
     spark = df.sparkSession
-    data_cols = df.columns
-    prepared = _one_column_fix(to_storable(df)) if len(data_cols) == 1 else to_storable(df)
+    data_cols = [c for c in df.columns if keep_key or c != key_col]
+    prepared = to_storable(df)
+    if len(data_cols) == 1:
+        # Same reason as _one_column_fix: keep NULL rows of a one-column output.
+        prepared = prepared.withColumn(
+            data_cols[0], F.coalesce(col(data_cols[0]).cast("string"), F.lit("")))
     keyed = prepared.withColumn("_key", col(key_col).cast("string"))
     if order_col is not None:
         keyed = keyed.withColumn("_order", col(order_col))
