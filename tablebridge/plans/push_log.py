@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.components import components
 from ..operators.sequence import neighbours
 from .catalog_log import read
 
@@ -136,3 +137,39 @@ def schema_changes(pushes: DataFrame, columns: DataFrame) -> DataFrame:
 def frame_schema_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
     return schema_changes(read(spark, source_dir, "push_requests"),
                           read(spark, source_dir, "frame_columns"))
+
+
+def _table_node(db: str, table: str):
+    return F.concat_ws(".", F.lower(F.trim(F.coalesce(F.col(db), F.lit("default")))),
+                       F.lower(F.trim(F.col(table))))
+
+
+def sharing_groups(actions: DataFrame, pushes: DataFrame) -> DataFrame:
+    """Tables that ever shared backing storage, directly or through a chain of paths."""
+    created = (actions.where(F.col("action") == "CREATE")
+               .select(_table_node("db_name", "table_name").alias("table"),
+                       F.col("location").alias("path")))
+    pushed = (pushes.where(F.col("target") == "table")
+              .select(_table_node("db_name", "table_name").alias("table"), "path"))
+    groups = components(created.unionByName(pushed), "table", "path")
+    return groups.select(F.col("node").alias("table"), "group_id", "group_size")
+
+
+def storage_sharing_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sharing_groups(read(spark, source_dir, "catalog_actions"),
+                          read(spark, source_dir, "push_requests"))
+
+
+# Components by reachability over table pairs that share a path.
+SHARING_GROUPS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT lower(trim(coalesce(db_name, 'default'))) || '.' || lower(trim(table_name)) AS t, location AS p
+  FROM catalog_actions WHERE action = 'CREATE' AND table_name IS NOT NULL AND location IS NOT NULL
+  UNION
+  SELECT lower(trim(coalesce(db_name, 'default'))) || '.' || lower(trim(table_name)), path
+  FROM push_requests WHERE target = 'table' AND table_name IS NOT NULL AND path IS NOT NULL
+), tt AS (SELECT DISTINCT a.t AS a, b.t AS b FROM e a JOIN e b USING (p)),
+reach(t, r) AS (SELECT a, b FROM tt UNION SELECT reach.t, tt.b FROM reach JOIN tt ON reach.r = tt.a)
+SELECT t AS "table", min(r) AS group_id, CAST(count(DISTINCT r) AS BIGINT) AS group_size
+FROM reach GROUP BY t
+"""
