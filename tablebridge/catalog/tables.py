@@ -112,6 +112,13 @@ def publish_table(spark: SparkSession, data: DataFrame, table: str, *, root: str
     return f"{db}.{table}"
 
 
+def fresh_database(spark: SparkSession, root: str) -> str:
+    """Create a database of a new, unique name whose tables live under ``root``."""
+    db = f"tb_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{root.rstrip('/')}/_catalog'")
+    return db
+
+
 def drop_table(spark: SparkSession, table: str, *, root: str, db: str = "default") -> bool:
     """Drop ``db.table``; delete its files only if they are this library's versions."""
     name = _qualified(db, table)

@@ -118,14 +118,19 @@ def _stat_aggs(prefix: str = "t_") -> list:
             F.bool_and(f"{s}.bool").alias(prefix + "bool")]
 
 
-def committed_part_facts(listing: DataFrame) -> DataFrame:
-    """Parse facts of every part of every committed folder (one row per part)."""
+def committed_parts(listing: DataFrame) -> DataFrame:
+    """CSV parts (with ``folder`` and ``body``) directly in folders holding a ``_SUCCESS`` marker."""
     folders = listing.where(F.col("is_dir")).select(F.col("path").alias("folder"))
     marker = (listing.where(~F.col("is_dir") & (F.col("name") == MARKER))
               .select(F.col("parent").alias("folder")).distinct())
     committed = folders.join(marker, "folder")
-    parts = (store.csv_entries(listing).withColumnRenamed("parent", "folder")
-             .join(committed, "folder"))
+    return (store.csv_entries(listing).withColumnRenamed("parent", "folder")
+            .join(committed, "folder"))
+
+
+def committed_part_facts(listing: DataFrame) -> DataFrame:
+    """Parse facts of every part of every committed folder (one row per part)."""
+    parts = committed_parts(listing)
     facts = store.file_facts(parts)
     return join_summary(parts.select("folder", "path", "name"), facts, "path")
 

@@ -282,3 +282,73 @@ def planned_rows(plan: DataFrame) -> DataFrame:
     workspace.ship_package(plan.sparkSession)
     return plan.select("folder", "path", "body", "offset", "folder_columns", "folder_types").mapInPandas(
         _planned(), PLANNED_SCHEMA)
+
+
+def _records(columns: list[str] | None, chunk: int = 50_000):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fixed = [f"_f{i}" for i in range(len(columns))] if columns is not None else ["header", "fields"]
+        names_out = ["path", "record", "n_fields", "n_header", "file_ok", "unterminated"] + fixed
+        rows: list[list] = []
+        for pdf in batches:
+            for path, body in zip(pdf["path"], pdf["body"]):
+                p = csvtext.parse(body)
+                if p.unterminated:
+                    rows.append([path, None, None, None, False, True] + [None] * len(fixed))
+                    continue
+                if p.empty_file or p.header is None:
+                    continue
+                names = csvtext.header_names(p.header)
+                width = len(names)
+                data = p.data
+                ok = all(len(r) <= width for r in data)
+                if columns is None:
+                    for i, r in enumerate(data):
+                        rows.append([path, i, len(r), width, ok, False, names, list(r)])
+                        if len(rows) >= chunk:
+                            yield pd.DataFrame(rows, columns=names_out)
+                            rows = []
+                    continue
+                where = [names.index(c) if c in names else None for c in columns]
+                for i, r in enumerate(data):
+                    n = len(r)
+                    rows.append([path, i, n, width, ok, False] +
+                                [r[j] if j is not None and j < n else None for j in where])
+                    if len(rows) >= chunk:
+                        yield pd.DataFrame(rows, columns=names_out)
+                        rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=names_out)
+    return run
+
+
+_RECORD_FIELDS = [
+    T.StructField("path", T.StringType()), T.StructField("record", T.LongType()),
+    T.StructField("n_fields", T.IntegerType()), T.StructField("n_header", T.IntegerType()),
+    T.StructField("file_ok", T.BooleanType()), T.StructField("unterminated", T.BooleanType())]
+
+
+def records(entries: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per data record of every file, fields picked by header name.
+
+    ``columns`` are matched by exact (renamed) header name: each becomes a text
+    column, NULL where the file lacks it or the record is short.  ``n_fields``
+    and ``n_header`` let callers set aside records longer than their header;
+    ``file_ok`` is false on every record of a file holding such a record.  A file
+    cut off inside a quote gives one row with ``unterminated`` set and no record.
+    Files are parsed whole by one task each, so the result needs no shuffle.
+    """
+    workspace.ship_package(entries.sparkSession)
+    schema = T.StructType(_RECORD_FIELDS + [
+        T.StructField(f"_f{i}", T.StringType()) for i in range(len(columns))])
+    out = entries.select("path", "body").mapInPandas(_records(list(columns)), schema)
+    return out.select(*[f.name for f in _RECORD_FIELDS],
+                      *[F.col(f"_f{i}").alias(c) for i, c in enumerate(columns)])
+
+
+def record_fields(entries: DataFrame) -> DataFrame:
+    """Like :func:`records`, but with each file's own ``header`` names and all ``fields``."""
+    workspace.ship_package(entries.sparkSession)
+    schema = T.StructType(_RECORD_FIELDS + [
+        T.StructField("header", T.ArrayType(T.StringType())),
+        T.StructField("fields", T.ArrayType(T.StringType()))])
+    return entries.select("path", "body").mapInPandas(_records(None), schema)
