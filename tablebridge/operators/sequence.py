@@ -9,6 +9,7 @@ by broadcast: its size is bounded by the partition count, not by the data.
 
 * :func:`neighbours` adds the previous / next row's values within a key.
 * :func:`running_max` adds a running maximum within a key (inclusive).
+* :func:`running_sum` adds a running sum within a key (inclusive).
 """
 
 from __future__ import annotations
@@ -113,3 +114,33 @@ def running_max(df: DataFrame, keys: list[str], order: list[str], value: str, na
     runv = F.when(is_first_key & F.col("c._carry").isNotNull(),
                   F.greatest(F.col("r._run"), F.col("c._carry"))).otherwise(F.col("r._run"))
     return j.select(*[F.col(f"r.`{c}`") for c in df.columns], runv.alias(name))
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, name: str, *,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over this and all earlier rows of the key."""
+    arranged = _arranged(df, keys, order, partitions)
+    w = (Window.partitionBy("_pid", *keys).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = arranged.withColumn("_run", F.sum(value).over(w))
+    # Carry-in: the sum over earlier partitions' rows of the same key.  A key
+    # that spans partitions is the last key of the first and the first key of
+    # the rest, so totals of each partition's first and last key suffice: at
+    # most two rows per partition.
+    rank = F.struct(*[F.col(c) for c in keys + order])
+    key = F.struct(*[F.col(c) for c in keys])
+    per = arranged.groupBy("_pid").agg(F.min_by(key, rank).alias("first_key"),
+                                       F.max_by(key, rank).alias("last_key"))
+    edge = (arranged.alias("a").join(F.broadcast(per.alias("p")), "_pid")
+            .where(_key_equal("a", "p.first_key", keys) | _key_equal("a", "p.last_key", keys))
+            .groupBy("_pid", key.alias("k"), F.col("p.first_key").alias("first_key"))
+            .agg(F.sum(F.col(f"a.{value}")).alias("total")))
+    wk = Window.partitionBy("k").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (edge.withColumn("_carry", F.sum("total").over(wk))
+             .where(F.col("k").eqNullSafe(F.col("first_key"))).select("_pid", "_carry"))
+    j = local.alias("r").join(F.broadcast(per.select("_pid", "first_key").alias("f")), "_pid", "left") \
+        .join(F.broadcast(carry.alias("c")), "_pid", "left")
+    is_first_key = _key_equal("r", "f.first_key", keys)
+    runv = F.when(is_first_key & F.col("c._carry").isNotNull(),
+                  F.coalesce(F.col("r._run"), F.lit(0)) + F.col("c._carry")).otherwise(F.col("r._run"))
+    return j.select(*[F.col(f"r.`{c}`") for c in df.columns], runv.alias(name))

@@ -52,3 +52,17 @@ def test_hot_key_is_split_over_tasks(spark):
     out = neighbours(df, ["k"], ["t", "i"], prev=["v"], partitions=16)
     per_task = out.where(F.col("k") == "hot").groupBy(F.spark_partition_id()).count().collect()
     assert len(per_task) > 1
+
+
+def test_running_sum_matches_a_loop(spark):
+    from tablebridge.operators.sequence import running_sum
+    rows = hot_key_rows()
+    df = spark.createDataFrame(rows, "k string, t long, i long, v long")
+    want, totals = {}, {}
+    for k, t, i, v in sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1], r[2])):
+        if v is not None:
+            totals[k] = totals.get(k, 0) + v
+        want[i] = totals.get(k)
+    got = running_sum(df, ["k"], ["t", "i"], "v", "run", partitions=16).collect()
+    assert len(got) == len(rows)
+    assert {r["i"]: r["run"] for r in got} == want
