@@ -7,6 +7,11 @@ over several tasks.  Each task works on its slice with a window over
 range partition, a table with one row per partition.  That table is joined back
 by broadcast: its size is bounded by the partition count, not by the data.
 
+The range partitioner picks its bounds from a sample, and a recomputed input may
+arrive in another order and so be cut elsewhere.  Every operator reads the
+partition ids from several branches, so the arranged rows are checkpointed once
+and all branches read that one copy.
+
 * :func:`neighbours` adds the previous / next row's values within a key.
 * :func:`running_max` adds a running maximum within a key (inclusive).
 * :func:`running_sum` adds a running sum within a key (inclusive).
@@ -17,10 +22,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .joins import materialize
 
 def _arranged(df: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id())
+    return materialize(df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id()))
 
 
 def _key_equal(a: str, b: str, keys: list[str]) -> Column:
