@@ -8,6 +8,7 @@ driver; no data passes through it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -21,10 +22,26 @@ class Entry:
     modified_ms: int
 
 
+# Per context: the Path class, the Hadoop configuration and the file systems
+# already resolved, by scheme and authority.  Each gateway call is a round trip,
+# so a job that touches many paths resolves every file system only once.
+_GATEWAY: dict[int, tuple] = {}
+
+
 def _path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    sc = spark.sparkContext
+    cached = _GATEWAY.get(id(sc))
+    if cached is None:
+        cached = (sc._jvm.org.apache.hadoop.fs.Path, sc._jsc.hadoopConfiguration(), {})
+        _GATEWAY[id(sc)] = cached
+    path_class, conf, systems = cached
+    p = path_class(path)
+    parts = urlsplit(path)
+    key = (parts.scheme, parts.netloc) if len(parts.scheme) > 1 else ("", "")
+    fs = systems.get(key)
+    if fs is None:
+        fs = p.getFileSystem(conf)
+        systems[key] = fs
     return fs, p
 
 
