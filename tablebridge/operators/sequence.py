@@ -122,13 +122,19 @@ def running_max(df: DataFrame, keys: list[str], order: list[str], value: str, na
     return j.select(*[F.col(f"r.`{c}`") for c in df.columns], runv.alias(name))
 
 
-def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, name: str, *,
-                partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over this and all earlier rows of the key."""
+def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str | list[str],
+                name: str | list[str], *, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over this and all earlier rows of the key.
+
+    ``value`` and ``name`` may be lists of equal length, to add several running
+    sums in one pass.
+    """
+    values = [value] if isinstance(value, str) else list(value)
+    names = [name] if isinstance(name, str) else list(name)
     arranged = _arranged(df, keys, order, partitions)
     w = (Window.partitionBy("_pid", *keys).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = arranged.withColumn("_run", F.sum(value).over(w))
+    local = arranged.select("*", *[F.sum(v).over(w).alias(f"_run{i}") for i, v in enumerate(values)])
     # Carry-in: the sum over earlier partitions' rows of the same key.  A key
     # that spans partitions is the last key of the first and the first key of
     # the rest, so totals of each partition's first and last key suffice: at
@@ -140,13 +146,16 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, na
     edge = (arranged.alias("a").join(F.broadcast(per.alias("p")), "_pid")
             .where(_key_equal("a", "p.first_key", keys) | _key_equal("a", "p.last_key", keys))
             .groupBy("_pid", key.alias("k"), F.col("p.first_key").alias("first_key"))
-            .agg(F.sum(F.col(f"a.{value}")).alias("total")))
+            .agg(*[F.sum(F.col(f"a.{v}")).alias(f"_total{i}") for i, v in enumerate(values)]))
     wk = Window.partitionBy("k").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (edge.withColumn("_carry", F.sum("total").over(wk))
-             .where(F.col("k").eqNullSafe(F.col("first_key"))).select("_pid", "_carry"))
+    carry = (edge.select("_pid", "k", "first_key",
+                         *[F.sum(f"_total{i}").over(wk).alias(f"_carry{i}") for i in range(len(values))])
+             .where(F.col("k").eqNullSafe(F.col("first_key")))
+             .select("_pid", *[f"_carry{i}" for i in range(len(values))]))
     j = local.alias("r").join(F.broadcast(per.select("_pid", "first_key").alias("f")), "_pid", "left") \
         .join(F.broadcast(carry.alias("c")), "_pid", "left")
     is_first_key = _key_equal("r", "f.first_key", keys)
-    runv = F.when(is_first_key & F.col("c._carry").isNotNull(),
-                  F.coalesce(F.col("r._run"), F.lit(0)) + F.col("c._carry")).otherwise(F.col("r._run"))
-    return j.select(*[F.col(f"r.`{c}`") for c in df.columns], runv.alias(name))
+    runs = [F.when(is_first_key & F.col(f"c._carry{i}").isNotNull(),
+                   F.coalesce(F.col(f"r._run{i}"), F.lit(0)) + F.col(f"c._carry{i}"))
+            .otherwise(F.col(f"r._run{i}")).alias(n) for i, n in enumerate(names)]
+    return j.select(*[F.col(f"r.`{c}`") for c in df.columns], *runs)
