@@ -178,3 +178,13 @@ def test_round_trip_keeps_rows_under_any_partitioning(spark, data, n_parts):
     # inside a quoted field is kept because the writer ends lines with LF.
     want = Counter((k, s if s != "" else None) for k, s in data)
     assert Counter(tuple(r) for r in back.collect()) == want
+
+
+def test_concat_aligns_by_name_and_keeps_duplicates(spark):
+    from tablebridge.sources.csv_reader import concat
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "id int, s string")
+    b = spark.createDataFrame([("y", 2.5)], "s string, w double")
+    out = concat([a, b])
+    assert out.columns == ["id", "s", "w"]
+    assert sorted(out.collect(), key=str) == sorted(
+        [(1, "x", None), (1, "x", None), (None, "y", 2.5)], key=str)
