@@ -83,3 +83,56 @@ def closure(edges: DataFrame) -> DataFrame:
 def table_lineage_closure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every table each table was built from, transitively, from the SQL log."""
     return closure(lineage_edges(read(spark, source_dir, "sql_requests")))
+
+
+# Reference statement (DuckDB dialect): the same edges found with RE2 patterns,
+# and the closure by a recursive walk bounded by the number of edges, keeping
+# the fewest hops per pair.
+LINEAGE_CLOSURE_SQL = r"""
+WITH RECURSIVE
+masked AS (
+  SELECT regexp_replace(coalesce(sql_text, ''),
+           '''(?:[^'']|'''')*(?:''|$)|--[^\n]*|/\*[\s\S]*?(?:\*/|$)', ' ', 'g') AS text
+  FROM sql_requests
+),
+stmts AS (SELECT unnest(string_split(text, ';')) AS stmt FROM masked),
+ctas AS (
+  SELECT stmt,
+         regexp_extract(stmt, '^\s*create\s+(?:or\s+replace\s+)?(?:temp(?:orary)?\s+)?table\s+(?:if\s+not\s+exists\s+)?`?([A-Za-z_][A-Za-z0-9_]*)`?(?:\s*\.\s*`?([A-Za-z_][A-Za-z0-9_]*)`?)?', 1, 'i') AS a,
+         regexp_extract(stmt, '^\s*create\s+(?:or\s+replace\s+)?(?:temp(?:orary)?\s+)?table\s+(?:if\s+not\s+exists\s+)?`?([A-Za-z_][A-Za-z0-9_]*)`?(?:\s*\.\s*`?([A-Za-z_][A-Za-z0-9_]*)`?)?', 2, 'i') AS b,
+         regexp_replace(stmt, '^\s*create\s+[\s\S]*?\btable\s+(?:if\s+not\s+exists\s+)?`?([A-Za-z_][A-Za-z0-9_]*)`?(?:\s*\.\s*`?([A-Za-z_][A-Za-z0-9_]*)`?)?', '', 'i') AS body
+  FROM stmts
+  WHERE regexp_matches(stmt, '^\s*create\s+(?:or\s+replace\s+)?(?:temp(?:orary)?\s+)?table\s+(?:if\s+not\s+exists\s+)?`?([A-Za-z_][A-Za-z0-9_]*)`?(?:\s*\.\s*`?([A-Za-z_][A-Za-z0-9_]*)`?)?[\s\S]*?\bas\s*(?:\(\s*)?(?:select|with)\b', 'i')
+),
+refs AS (
+  SELECT lower(CASE WHEN b = '' THEN 'default' ELSE a END) AS db_name,
+         lower(CASE WHEN b = '' THEN a ELSE b END) AS table_name,
+         list_transform(regexp_extract_all(body, '(?:\bwith|,)\s*(?:recursive\s+)?`?([A-Za-z_][A-Za-z0-9_]*)`?\s*(?:\([^)]*\)\s*)?as\s*\(', 1, 'i'), lambda x: lower(x)) AS ctes,
+         unnest(regexp_extract_all(body, '\b(?:from|join)\s+`?([A-Za-z_][A-Za-z0-9_]*)`?(?:\s*\.\s*`?([A-Za-z_][A-Za-z0-9_]*)`?)?', 0, 'i')) AS ref
+  FROM ctas
+),
+parts AS (
+  SELECT db_name, table_name, ctes,
+         regexp_extract(ref, '\b(?:from|join)\s+`?([A-Za-z_][A-Za-z0-9_]*)`?(?:\s*\.\s*`?([A-Za-z_][A-Za-z0-9_]*)`?)?', 1, 'i') AS r1,
+         regexp_extract(ref, '\b(?:from|join)\s+`?([A-Za-z_][A-Za-z0-9_]*)`?(?:\s*\.\s*`?([A-Za-z_][A-Za-z0-9_]*)`?)?', 2, 'i') AS r2
+  FROM refs
+),
+edges AS (
+  SELECT DISTINCT db_name, table_name,
+         lower(CASE WHEN r2 = '' THEN 'default' ELSE r1 END) AS source_db,
+         lower(CASE WHEN r2 = '' THEN r1 ELSE r2 END) AS source_table
+  FROM parts
+  WHERE NOT (r2 = '' AND list_contains(ctes, lower(r1)))
+),
+walk(db_name, table_name, source_db, source_table, depth) AS (
+  SELECT db_name, table_name, source_db, source_table, 1 FROM edges
+  UNION
+  SELECT w.db_name, w.table_name, e.source_db, e.source_table, w.depth + 1
+  FROM walk w JOIN edges e ON e.db_name = w.source_db AND e.table_name = w.source_table
+  WHERE w.depth < (SELECT count(*) FROM edges)
+)
+SELECT db_name, table_name, source_db AS depends_on_db, source_table AS depends_on_table,
+       CAST(min(depth) AS INTEGER) AS depth
+FROM walk
+GROUP BY 1, 2, 3, 4
+"""
