@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.inference import type_from_aggregates
-from ..operators.joins import join_summary, materialize
+from ..operators.joins import join_summary
 from ..sources import store
 from .catalog_log import read
 from .store_listing import MARKER
@@ -183,7 +183,7 @@ def load_folders(listing: DataFrame) -> DataFrame:
     """Long rows of every loadable committed folder."""
     plan, _, _ = folder_plan(listing)
     bodies = listing.where(~F.col("is_dir")).select("path", "body")
-    rows = store.planned_rows(bodies.join(materialize(plan), "path"))
+    rows = store.planned_rows(join_summary(bodies, plan, "path"))
     return rows.select("folder", "row_id", "column_name", "col_type", "value")
 
 
