@@ -66,3 +66,20 @@ def test_running_sum_matches_a_loop(spark):
     got = running_sum(df, ["k"], ["t", "i"], "v", "run", partitions=16).collect()
     assert len(got) == len(rows)
     assert {r["i"]: r["run"] for r in got} == want
+
+
+def test_two_running_sums_in_one_pass(spark):
+    from tablebridge.operators.sequence import running_sum
+    rows = hot_key_rows(seed=11)
+    df = (spark.createDataFrame(rows, "k string, t long, i long, v long")
+          .withColumn("one", F.lit(1).cast("long")))
+    want_v, want_n, tot_v, tot_n = {}, {}, {}, {}
+    for k, t, i, v in sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1], r[2])):
+        if v is not None:
+            tot_v[k] = tot_v.get(k, 0) + v
+        tot_n[k] = tot_n.get(k, 0) + 1
+        want_v[i], want_n[i] = tot_v.get(k), tot_n[k]
+    got = running_sum(df, ["k"], ["t", "i"], ["v", "one"], ["run_v", "run_n"], partitions=24).collect()
+    assert len(got) == len(rows)
+    assert {r["i"]: r["run_v"] for r in got} == want_v
+    assert {r["i"]: r["run_n"] for r in got} == want_n
