@@ -1,16 +1,15 @@
-"""Connected components of a two-sided graph, by iterated minimum labels.
-
-The graph joins "left" nodes (tables) to "right" nodes (paths).  Every left node
-starts labelled with its own id; each round gives every right node the smallest
-label of its left neighbours, then every left node the smallest label of its
-right neighbours.  When no label shrinks, each left node carries the smallest
-left id of its component.
-
-Each round is two joins and two grouped minimums, so a path shared by many
-tables is reduced by partial aggregation before the shuffle.  Rounds grow with
-the longest chain of shared paths, not with the data.  The labels of every round
-are checkpointed to the shared folder, so the plan stays one round deep and a
-lost executor recomputes at most one round.
+"""Connected components by alternating stars.
+
+Edges are kept as (node, smaller node).  A *large star* links every larger neighbour of a
+node to the smallest node around it; a *small star* does the same for the smaller
+neighbours.  Alternating the two flattens every component to a star around its smallest
+node.  The number of rounds grows with the logarithm of the component's size, not with the
+length of its longest chain, and the loop ends only when no edge changes.
+
+A node with very many edges is reduced by partial aggregation when its minimum is taken.  The
+minima are stored before they are joined back, so adaptive execution can split the hot node's
+edges over several tasks.  Each half round is written to the shared folder, which keeps the
+plan short and lets a lost executor recompute only that half round.
 """
 
 from __future__ import annotations
@@ -18,25 +17,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import materialize
-
-
-def components(edges: DataFrame, left: str, right: str, *, max_rounds: int = 100) -> DataFrame:
-    """One row per left node: ``node``, ``group_id`` (smallest left id) and ``group_size``."""
-    e = materialize(edges.select(F.col(left).alias("l"), F.col(right).alias("r"))
-                    .where(F.col("l").isNotNull() & F.col("r").isNotNull()).distinct())
-    labels = materialize(e.select("l").distinct().withColumn("label", F.col("l")))
-    for _ in range(max_rounds):
-        right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
-        pulled = e.join(right_labels, "r").groupBy("l").agg(F.min("label").alias("pulled"))
-        nxt = materialize(labels.join(pulled, "l", "left").select(
-            "l", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-            (F.col("pulled") < F.col("label")).alias("changed")))
-        labels = nxt.select("l", "label")
-        if nxt.where(F.col("changed")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("l").alias("node"), F.col("label").alias("group_id"), "group_size")
+from .. import workspace
+
+
+def _lowest(pairs: DataFrame) -> DataFrame:
+    """The smallest ``v`` around each ``u``."""
+    return workspace.stored(pairs.groupBy(F.col("u").alias("centre")).agg(F.min("v").alias("low")), "minima")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.selectExpr("a AS u", "b AS v").union(edges.selectExpr("b AS u", "a AS v"))
+    larger = both.join(_lowest(both), F.col("u") == F.col("centre")).where("v > u")
+    return larger.select(F.col("v").alias("a"), F.least("u", "low").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    down = edges.selectExpr("a AS u", "b AS v")
+    near = down.join(_lowest(down), F.col("u") == F.col("centre"))
+    # The node itself and its smaller neighbours all link to the smallest of them.
+    ends = near.select(F.explode(F.array("u", "v")).alias("a"), F.col("low").alias("b"))
+    return ends.where("a != b").distinct()
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """One row per node that has an edge: ``node`` and ``component``, the smallest node it can reach.
+
+    Edges with a null end are ignored; a node linked only to itself is a component of its own.
+    """
+    raw = edges.select(F.col(a).alias("x"), F.col(b).alias("y")).where("x IS NOT NULL AND y IS NOT NULL")
+    raw = workspace.stored(raw.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct(), "edges")
+    now, before = raw.where("a != b"), None
+    while (state := _state(now)) != before:
+        before = state
+        now = workspace.stored(_small_star(workspace.stored(_large_star(now), "edges")), "edges")
+    found = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = raw.select(F.col("b").alias("node")).distinct().join(found, "node", "left_anti")
+    return found.union(roots.select("node", F.col("node").alias("component")))
+
+
+def components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Components of a two-sided graph: ``node``, ``group_id`` (smallest left id) and ``group_size``.
+
+    Left nodes that share a right node are linked through the smallest of them.
+    """
+    e = workspace.stored(edges.select(F.col(left).alias("l"), F.col(right).alias("r"))
+                         .where("l IS NOT NULL AND r IS NOT NULL").distinct(), "edges")
+    first = workspace.stored(e.groupBy("r").agg(F.min("l").alias("first")), "minima")
+    labels = connected(e.join(first, "r"), "l", "first")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "component").select("node", F.col("component").alias("group_id"), "group_size")

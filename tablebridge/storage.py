@@ -22,18 +22,14 @@ class Entry:
     modified_ms: int
 
 
-# Per context: the Path class, the Hadoop configuration and the file systems
-# already resolved, by scheme and authority.  Each gateway call is a round trip,
-# so a job that touches many paths resolves every file system only once.
-_GATEWAY: dict[int, tuple] = {}
-
-
 def _path(spark: SparkSession, path: str):
+    # Kept on the context: the Path class, the Hadoop configuration and the file systems
+    # already resolved, by scheme and authority.  Each gateway call is a round trip,
+    # so a job that touches many paths resolves every file system only once.
     sc = spark.sparkContext
-    cached = _GATEWAY.get(id(sc))
+    cached = getattr(sc, "_tablebridge_files", None)
     if cached is None:
-        cached = (sc._jvm.org.apache.hadoop.fs.Path, sc._jsc.hadoopConfiguration(), {})
-        _GATEWAY[id(sc)] = cached
+        cached = sc._tablebridge_files = (sc._jvm.org.apache.hadoop.fs.Path, sc._jsc.hadoopConfiguration(), {})
     path_class, conf, systems = cached
     p = path_class(path)
     parts = urlsplit(path)

@@ -14,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from . import storage
 
@@ -47,6 +47,17 @@ def new_dir(spark: SparkSession, label: str) -> str:
     return f"{root(spark)}/tablebridge/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    This cuts the lineage: what follows survives lost executors without recomputing
+    ``df``, and every branch reads the same rows.
+    """
+    path = new_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def claim(spark: SparkSession, path: str) -> str:
     """Record that this process wrote ``path``; returns the qualified path."""
     q = storage.qualify(spark, path)
@@ -75,9 +86,6 @@ def retire(spark: SparkSession, path: str) -> str | None:
     return aside
 
 
-_SHIPPED: set[int] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per context).
 
@@ -90,7 +98,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if getattr(sc, "_tablebridge_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     spec = importlib.util.find_spec("pyspark")
@@ -104,4 +112,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, f)
                     z.write(full, os.path.join("tablebridge", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(target)
-    _SHIPPED.add(id(sc))
+    sc._tablebridge_shipped = True

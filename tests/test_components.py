@@ -2,7 +2,7 @@
 
 import random
 
-from tablebridge.operators.components import components
+from tablebridge.operators.components import components, connected
 
 
 def union_find(edges):
@@ -35,7 +35,15 @@ def test_chains_and_a_hot_path(spark):
     assert {r["node"]: (r["group_id"], r["group_size"]) for r in got.collect()} == union_find(edges)
 
 
-def test_long_chain_needs_many_rounds(spark):
-    edges = [(f"t{i:03d}", f"p{i}") for i in range(25)] + [(f"t{i + 1:03d}", f"p{i}") for i in range(24)]
+def test_long_chain_settles(spark):
+    n = 300
+    edges = [(f"t{i:03d}", f"p{i}") for i in range(n)] + [(f"t{i + 1:03d}", f"p{i}") for i in range(n - 1)]
     got = components(spark.createDataFrame(edges, "table string, path string"), "table", "path").collect()
-    assert {r["group_id"] for r in got} == {"t000"} and {r["group_size"] for r in got} == {25}
+    assert {(r["group_id"], r["group_size"]) for r in got} == {("t000", n)} and len(got) == n
+
+
+def test_loops_nulls_and_no_edges(spark):
+    rows = [(3, 3), (5, 4), (None, 1), (7, None), (4, 5), (9, 4)]
+    got = connected(spark.createDataFrame(rows, "a long, b long"), "a", "b")
+    assert sorted(map(tuple, got.collect())) == [(3, 3), (4, 4), (5, 4), (9, 4)]
+    assert connected(spark.createDataFrame([], "a long, b long"), "a", "b").isEmpty()
