@@ -75,7 +75,7 @@ def _messages(facts: DataFrame, owners: int) -> DataFrame:
         send, "sender int, owner int, coded binary, repeats binary, counts binary, doc_ids array<long>")
 
 
-def _replies(messages: DataFrame) -> DataFrame:
+def answer_senders(messages: DataFrame) -> DataFrame:
     """One row per message: a bit for each fingerprint that occurs more than once anywhere."""
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
@@ -109,7 +109,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     facts = stored(_facts(docs), "text-facts")
     owners = facts.count() // FINGERPRINTS_PER_OWNER + 1
     messages = stored(_messages(facts, owners), "fingerprints")
-    suspects = stored(_suspects(messages, _replies(messages)), "suspects")
+    suspects = stored(_suspects(messages, answer_senders(messages)), "suspects")
     # Only the suspects' texts are compared; grouping by the text compares its bytes.
     confirmed = (docs.join(suspects, F.col("doc_id").eqNullSafe(F.col("suspect")), "left_semi")
                  .select(F.regexp_replace(text_or_empty(), SPACES, "").alias("body"))
