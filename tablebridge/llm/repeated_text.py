@@ -115,11 +115,12 @@ def _named_runs(docs: DataFrame) -> DataFrame:
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = [Runs(_data(t.as_py())) for t in batch.column(1)]
-            count = np.array([len(r.first) for r in runs], np.int64)
+            # Only the names are kept: the hash sums of a text take eight times its size.
+            runs = [(r.core, r.text) for t in batch.column(1) for r in [Runs(_data(t.as_py()))]]
+            count = np.array([len(core) for core, _ in runs], np.int64)
             if not count.sum():
                 continue
-            core, text = np.concatenate([r.core for r in runs]), np.concatenate([r.text for r in runs])
+            core, text = (np.concatenate(c) for c in zip(*runs))
             _, name_, times = np.unique(text, return_inverse=True, return_counts=True)
             n = np.ones(len(text), np.int32)
             # Names used once can't repeat anything; they are left out of the sorted sequence.
