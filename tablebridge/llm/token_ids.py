@@ -11,13 +11,23 @@ The tokenizer's special strings, such as ``<|endoftext|>``, are ordinary text he
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_PIECES = 300_000
+MAX_PIECES = 500_000
 MAX_PIECE_CHARS = 200
 LINE = "\x02"
+#: Characters that both kinds of tokenizer keep apart from the letters before them.
+MARKS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~\""
+
+
+def _byte_letters() -> dict[int, str]:
+    """The printable letter that byte-level vocabularies write for each byte."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 class _Pieces(dict):
@@ -40,6 +50,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._space = " " if leading_space else ""
+        self._model, self._normalizer = self._tokenizer.model, self._tokenizer.normalizer
+        self._letters = _byte_letters()
+        self._marks: dict[str, list[int]] = {"": []}
         self._pieces = _Pieces()
         self._ids = np.zeros(0, np.uint32)
         self._start = np.zeros(0, np.int64)
@@ -57,6 +70,22 @@ class TextEncoder:
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word(self, text: str) -> list[int] | None:
+        """Ids of Latin letters, which may follow a space and end in punctuation; None for any other text."""
+        space = text[:1] == " "
+        stem = text[space:].rstrip(MARKS)
+        if not stem.isalpha() or max(stem) >= "\u0250":
+            return None
+        marks = text[space + len(stem):]
+        if marks not in self._marks:
+            self._marks[marks] = self._tokenizer.encode(marks, add_special_tokens=False).ids
+        if marks and (space or not self._space) and (known := self._pieces.get(stem, len(self._start))) < len(self._start):
+            return self._ids[self._start[known]:self._start[known] + self._length[known]].tolist() + self._marks[marks]
+        if self._normalizer is not None and not (stem := self._normalizer.normalize_str(stem)).isalpha():
+            return None
+        letters = (" " * space + stem).encode().decode("latin-1").translate(self._letters)
+        return [t.id for t in self._model.tokenize(letters)] + self._marks[marks]
+
     def _learn(self) -> list:
         new, self._pieces.new = self._pieces.new, []
         if not new:
@@ -65,12 +94,15 @@ class TextEncoder:
         texts = [p[0] if isinstance(p, tuple) else
                  "\n" + p[1:] if p[:1] == LINE else self._space + p for p in new]
         bare = [p[0] if isinstance(p, tuple) else p.removeprefix(LINE) for p in new]
-        ids = self._whole(texts)
+        ids = [self._word(t) for t in texts]
+        others = [i for i, known in enumerate(ids) if known is None]
+        for i, e in zip(others, self._tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)):
+            ids[i] = e.ids
         length = np.array([len(i) for i in ids], np.int64)
         joined = [not b or b[0].isspace() or b[-1].isspace() for b in bare] if self._space else [False] * len(new)
         self._start = np.concatenate([self._start, len(self._ids) + np.cumsum(length) - length])
         self._length = np.concatenate([self._length, length])
-        self._ids = np.concatenate([self._ids, *ids])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(length.sum()))])
         self._joined = np.concatenate([self._joined, np.array(joined, bool)])
         return new
 
