@@ -4,7 +4,7 @@ Edges are kept as (node, smaller node).  A *large star* links every larger neigh
 node to the smallest node around it; a *small star* does the same for the smaller
 neighbours.  Alternating the two flattens every component to a star around its smallest
 node.  The number of rounds grows with the logarithm of the component's size, not with the
-length of its longest chain, and the loop ends only when no edge changes.
+length of its longest chain, and the loop ends only when all are flat.
 
 A node with very many edges is reduced by partial aggregation when its minimum is taken.  The
 minima are stored before they are joined back, so adaptive execution can split the hot node's
@@ -39,8 +39,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return ends.where("a != b").distinct()
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _flat(edges: DataFrame) -> bool:
+    """True when every component is a star: no node has two edges down, and no centre has one."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    per_node = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return per_node.where("down > 1 OR down = 1 AND up = 1").isEmpty()
 
 
 def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -50,9 +54,8 @@ def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
     """
     raw = edges.select(F.col(a).alias("x"), F.col(b).alias("y")).where("x IS NOT NULL AND y IS NOT NULL")
     raw = workspace.stored(raw.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct(), "edges")
-    now, before = raw.where("a != b"), None
-    while (state := _state(now)) != before:
-        before = state
+    now = raw.where("a != b")
+    while not _flat(now):
         now = workspace.stored(_small_star(workspace.stored(_large_star(now), "edges")), "edges")
     found = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = raw.select(F.col("b").alias("node")).distinct().join(found, "node", "left_anti")
