@@ -6,7 +6,8 @@ similarity of at least ``similarity``.  Equal sets are merged first.  Then:
 1. *Branching.*  In each of ``TREES`` independent trees a set walks down a path: the path so far picks
    which minwise token to look at, and its value picks the child.  Similar sets stay together with the
    probability of their similarity at each step, unrelated ones part at once.  Nodes that are still
-   large after ``DEPTH`` steps branch on, into two children for each set, until they are small.
+   large after ``DEPTH`` steps branch on for up to ``LEVELS`` steps.  What stays large then holds sets that are
+   very similar, and random parts of it suffice to group them.
 2. *Comparing.*  Sets that meet in a node are compared by their signatures.  What looks at least half
    similar is joined to candidate groups; a node passes on a spanning forest, not its pairs.
 3. *Confirming.*  The full sets of a candidate group meet, and every pair is measured exactly.  Large groups are
@@ -37,7 +38,7 @@ TOKENS = 64
 TREES = 24
 DEPTH = 4
 NODE = 256
-LEVELS = 4
+LEVELS = 2
 BLOCK = 192
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(5).integers(1, 2 ** 62, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -105,7 +106,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
 
 
 def _walk(sets: DataFrame, first: bool) -> DataFrame:
-    """Nodes of each set: the first ``DEPTH`` steps of every tree, or one more step from ``node`` to two children."""
+    """Nodes of each set: the first ``DEPTH`` steps of every tree, or one more step from ``node``."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,7 +120,7 @@ def _walk(sets: DataFrame, first: bool) -> DataFrame:
                     paths.append(path)
             else:
                 node = batch.column(2).to_numpy(zero_copy_only=False).view(np.uint64)
-                paths = [descend(node, tokens, turn) for turn in (1, 2)]
+                paths = [descend(node, tokens, 1)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.tile(batch.column(0).to_numpy(zero_copy_only=False), len(paths))),
                  pa.array(np.concatenate(paths).view(np.int64) if len(tokens) else [], pa.int64())], names=["cls", "node"])
@@ -139,12 +140,11 @@ def _nodes(sets: DataFrame) -> DataFrame:
         sizes = stored(walked.groupBy(F.col("node").alias("n")).agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "nodes")
         met = walked.join(sizes, F.col("node") == F.col("n"))
         last = level == LEVELS or sizes.where(F.col("size") > NODE).isEmpty()
-        # What stays large to the end holds sets that are very similar; random parts of it suffice to group them.
         part = F.pmod(F.xxhash64("cls", "node"), F.ceil(F.col("size") / NODE)) if last else F.lit(0)
         small.append((met if last else met.where(F.col("size") <= NODE)).select("cls", F.xxhash64("node", part).alias("node")))
         if last:
             break
-        walked = _walk(met.where(F.col("size") > NODE).join(sets, "cls"), first=False).distinct()
+        walked = _walk(met.where(F.col("size") > NODE).join(sets, "cls"), first=False)
     out = small[0]
     for more in small[1:]:
         out = out.union(more)
@@ -186,7 +186,8 @@ def _candidates(nodes: DataFrame, sets: DataFrame, at_least: float) -> DataFrame
             for s, n in zip(starts[sizes > 8], sizes[sizes > 8]):
                 t = tokens[s:s + n]
                 root = _forest(np.stack([(t == row).mean(axis=1) >= at_least for row in t]))
-                found.append((cls[s:s + n], cls[s + root]))
+                moved = np.flatnonzero(root != np.arange(n))
+                found.append((cls[s + moved], cls[s + root[moved]]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["a", "b"])
 
     dealt = nodes.join(sets, "cls").select("node", "cls", "signature").repartition("node").sortWithinPartitions("node")
