@@ -27,7 +27,8 @@ from ..dialect import reader_options
 from ..functions.storable import to_storable
 from ..sinks.csv_writer import write_csv
 
-SAFE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+# The end is written as "nothing follows", because "$" also accepts a trailing line break.
+SAFE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(?![\s\S])")
 
 # SQL type names a table column may be declared with.
 _SIMPLE_TYPES = {"string", "int", "integer", "bigint", "smallint", "tinyint", "float",
@@ -82,10 +83,10 @@ def _table_root(root: str, db: str, table: str) -> str:
 
 def _location(spark: SparkSession, db: str, table: str) -> str | None:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_qualified(db, table)}").collect()
-    for r in rows:
-        if r["col_name"] == "Location":
-            return r["data_type"]
-    return None
+    # The table's own facts follow its columns, one of which may also be called Location.
+    names = [r["col_name"] for r in rows]
+    details = rows[names.index("# Detailed Table Information"):]
+    return next((r["data_type"] for r in details if r["col_name"] == "Location"), None)
 
 
 def publish_table(spark: SparkSession, data: DataFrame, table: str, *, root: str,

@@ -125,7 +125,9 @@ class ColumnStats:
         self.present += 1
         is_int = _INT.fullmatch(v) is not None
         if is_int:
-            if self.fits and not (_LO <= int(v) <= _HI):
+            digits = v.lstrip("+-").lstrip("0")
+            # Longer numbers never fit, and very long ones can't be converted at all.
+            if self.fits and (len(digits) > 19 or not (_LO <= int(v[:1].strip("+0123456789") + (digits or "0")) <= _HI)):
                 self.fits = False
             if self.wide and len(v.lstrip("+-")) > 38:
                 self.wide = False

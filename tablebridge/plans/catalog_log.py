@@ -122,15 +122,15 @@ def apply_file_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 VALID_TYPE = (r"(?i)^(string|int|integer|bigint|smallint|tinyint|float|double|boolean|date|"
-              r"timestamp|timestamp_ntz|binary)$")
-DECIMAL_TYPE = r"(?i)^decimal\(\s*([0-9]+)\s*,\s*([0-9]+)\s*\)$"
+              r"timestamp|timestamp_ntz|binary)(?![\s\S])")
+DECIMAL_TYPE = r"(?i)^decimal\(\s*([0-9]+)\s*,\s*([0-9]+)\s*\)(?![\s\S])"
 
 
 def valid_type(t: Column) -> Column:
     p = F.regexp_extract(t, DECIMAL_TYPE, 1)
     s = F.regexp_extract(t, DECIMAL_TYPE, 2)
-    dec = t.rlike(DECIMAL_TYPE) & (p.cast("int").between(1, 38)) & (s.cast("int") >= 0) & \
-        (s.cast("int") <= p.cast("int"))
+    dec = t.rlike(DECIMAL_TYPE) & (p.try_cast("int").between(1, 38)) & (s.try_cast("int") >= 0) & \
+        (s.try_cast("int") <= p.try_cast("int"))
     return F.coalesce(t.rlike(VALID_TYPE) | dec, F.lit(False))
 
 
@@ -140,7 +140,7 @@ def ddl_problems(actions: DataFrame) -> DataFrame:
     cols = F.coalesce(F.col("columns"), F.array())
     bad = F.array_sort(F.array_distinct(F.filter(
         F.transform(cols, lambda c: c["type"]), lambda t: ~valid_type(t) | t.isNull())))
-    empty = F.size(F.filter(cols, lambda c: F.coalesce(F.trim(c["name"]), F.lit("")) == "")).cast("int")
+    empty = F.size(F.filter(cols, lambda c: F.coalesce(c["name"], F.lit("")).rlike(r"^\s*(?![\s\S])"))).cast("int")
     lowered = F.transform(F.filter(cols, lambda c: c["name"].isNotNull()), lambda c: F.lower(c["name"]))
     repeated = F.array_sort(F.array_distinct(F.filter(
         lowered, lambda n: F.size(F.filter(lowered, lambda m: m == n)) > 1)))

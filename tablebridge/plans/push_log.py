@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..streaming.replay import micros
 from ..operators.components import components
 from ..operators.sequence import neighbours
 from .catalog_log import read
@@ -20,14 +21,14 @@ def requests(pushes: DataFrame) -> DataFrame:
 
 
 def _seconds(later: str, earlier: str):
-    return (F.unix_micros(F.col(later).cast("timestamp")) -
-            F.unix_micros(F.col(earlier).cast("timestamp"))) / F.lit(1_000_000.0)
+    return (micros(later) - micros(earlier)) / F.lit(1_000_000.0)
 
 
 def collisions(pushes: DataFrame) -> DataFrame:
     """Paths targeted by two or more distinct (db, table) pairs."""
     t = (pushes.where(F.col("target") == "table")
-         .select("path", F.concat_ws(".", "db_name", "table_name").alias("t")).distinct())
+         .select("path", F.concat("db_name", F.lit("."), "table_name").alias("t"))
+         .where(F.col("t").isNotNull()).distinct())
     return (t.groupBy("path").agg(F.array_sort(F.collect_set("t")).alias("tables"),
                                   F.count(F.lit(1)).alias("n_tables"))
             .where(F.col("n_tables") >= 2))
@@ -140,8 +141,8 @@ def frame_schema_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _table_node(db: str, table: str):
-    return F.concat_ws(".", F.lower(F.trim(F.coalesce(F.col(db), F.lit("default")))),
-                       F.lower(F.trim(F.col(table))))
+    """``db.table`` in lower case; null for a row that names no table."""
+    return F.concat(F.lower(F.trim(F.coalesce(F.col(db), F.lit("default")))), F.lit("."), F.lower(F.trim(F.col(table))))
 
 
 def sharing_groups(actions: DataFrame, pushes: DataFrame) -> DataFrame:

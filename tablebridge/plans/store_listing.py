@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..streaming.replay import micros
 from .catalog_log import read
 
 MARKER = "_SUCCESS"
@@ -104,10 +105,9 @@ def stale_folders(listing: DataFrame, idle_hours: int = 24) -> DataFrame:
     kids = listing.select(F.col("parent").alias("folder"), "modified_at")
     last = own.unionByName(kids).groupBy("folder").agg(F.max("modified_at").alias("last_modified"))
     now = listing.agg(F.max("modified_at").alias("now"))
-    micros = (F.unix_micros(F.col("now").cast("timestamp")) -
-              F.unix_micros(F.col("last_modified").cast("timestamp")))
+    idle = micros("now") - micros("last_modified")
     return (status.join(last, "folder").crossJoin(F.broadcast(now))
-            .where(micros > idle_hours * 3_600_000_000)
+            .where(idle > idle_hours * 3_600_000_000)
             .select("folder", "last_modified", "n_parts",
                     F.floor(micros / F.lit(3_600_000_000)).cast("long").alias("idle_hours")))
 
