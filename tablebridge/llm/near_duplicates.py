@@ -190,7 +190,7 @@ def _candidates(nodes: DataFrame, sets: DataFrame, at_least: float) -> DataFrame
                 found.append((cls[s + moved], cls[s + root[moved]]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["a", "b"])
 
-    dealt = nodes.join(sets, "cls").select("node", "cls", "signature").repartition("node").sortWithinPartitions("node")
+    dealt = nodes.join(sets, "cls").select("node", "cls", "signature").repartition("node").sortWithinPartitions("node", "cls")
     return dealt.mapInArrow(compare, "a long, b long").where("a != b").distinct()
 
 
@@ -245,7 +245,7 @@ def _links(members: DataFrame, similarity: float) -> DataFrame:
     if large.select("cls").isEmpty():
         return first
     # In a large group, compare what is not yet in its core with every block.
-    part = connected(first, "a", "b")
+    part = stored(connected(first, "a", "b"), "parts")
     placed = stored(large.select("cls", "grp", "blocks").join(part.withColumnRenamed("node", "cls"), "cls", "left")
                     .withColumn("component", F.coalesce("component", "cls")), "placed")
     cores = (placed.groupBy("grp", "component").agg(F.count(F.lit(1)).alias("n"))
@@ -261,7 +261,7 @@ def _links(members: DataFrame, similarity: float) -> DataFrame:
     both = targets.select("cls", "members", "blocks", "grp", "block", "chunk").unionByName(
         queries.select("cls", "members", "blocks", "grp", "block", "chunk"))
     rest = cells(both.select("cls", "members", "blocks", F.xxhash64("grp", "block", "chunk", F.lit("rest")).alias("cell")))
-    return first.union(stored(rest, "links"))
+    return part.union(stored(rest, "links"))  # the parts connect the same sets as the links they come from
 
 
 def find_near_copies(docs: DataFrame, *, similarity: float = 0.75) -> DataFrame:
