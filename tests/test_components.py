@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tablebridge.operators.components import components, connected
 
 
@@ -35,7 +37,17 @@ def test_chains_and_a_hot_path(spark):
     assert {r["node"]: (r["group_id"], r["group_size"]) for r in got.collect()} == union_find(edges)
 
 
-def test_long_chain_settles(spark):
+@pytest.fixture(params=[10, 10_000])
+def edges_per_batch(request, spark):
+    """Small batches leave the work to the rounds over all edges, large ones settle a small graph at once."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_long_chain_settles(spark, edges_per_batch):
     n = 300
     edges = [(f"t{i:03d}", f"p{i}") for i in range(n)] + [(f"t{i + 1:03d}", f"p{i}") for i in range(n - 1)]
     got = components(spark.createDataFrame(edges, "table string, path string"), "table", "path").collect()
