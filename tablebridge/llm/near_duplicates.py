@@ -261,7 +261,7 @@ def _links(members: DataFrame, similarity: float) -> DataFrame:
     both = targets.select("cls", "members", "blocks", "grp", "block", "chunk").unionByName(
         queries.select("cls", "members", "blocks", "grp", "block", "chunk"))
     rest = cells(both.select("cls", "members", "blocks", F.xxhash64("grp", "block", "chunk", F.lit("rest")).alias("cell")))
-    return part.union(stored(rest, "links"))  # the parts connect the same sets as the links they come from
+    return part.toDF("a", "b").union(stored(rest, "links"))  # the parts connect the same sets as the links they come from
 
 
 def find_near_copies(docs: DataFrame, *, similarity: float = 0.75) -> DataFrame:

@@ -161,7 +161,9 @@ def test_embedding_links(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (62, 63, 64, 65, 66, 90))
 
 
-def test_near_copies(docs, rows, empty):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 4])
+def test_near_copies(docs, rows, empty, block, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)  # small blocks split the group of near copies
     sets = {}
     for i, t, *_ in rows:
         w = (t or "").split()
