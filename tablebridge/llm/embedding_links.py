@@ -85,38 +85,48 @@ def _units(embeddings: pd.Series) -> np.ndarray:
 
 
 def _compare(cosine: float):
+    cell = ["label", "direction", "left", "right"]
+
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("cls", ignore_index=True)
+        """Links inside each cell of ``rows``; all vectors have the same length."""
+        rows = rows.sort_values([*cell, "cls"], ignore_index=True)
         unit, cls, weight = _units(rows.embedding), rows.cls.to_numpy(), rows.copies.to_numpy(np.float64)
-        near = unit @ unit.T >= cosine
-        np.fill_diagonal(near, False)
-        left, right, block = int(rows["left"][0]), int(rows["right"][0]), rows.block.to_numpy()
-        if left != right:
-            near &= block[:, None] != block[None, :]
-        if not near.any():
-            return pd.DataFrame({"cls": [], "links": [], "root": []})
-        # A pair that also shares an earlier direction is counted there.
-        here = rows.direction[0]
-        code = np.concatenate([d[d < here] for d in rows.directions])
-        owner = np.repeat(np.arange(len(rows)), [int((d < here).sum()) for d in rows.directions])
-        _, column, count = np.unique(code, return_inverse=True, return_counts=True)
-        shared = count[column] > 1
-        column = np.unique(column[shared], return_inverse=True)[1]
-        member = np.zeros((len(rows), int(column.max()) + 1 if len(column) else 0), np.float32)
-        member[owner[shared], column] = 1
-        near &= (member @ member.T) == 0
-        root = np.arange(len(rows))
-        while True:
-            low = np.minimum(root, np.where(near, root[None, :], len(rows)).min(axis=1))
-            if (low == root).all():
-                break
-            root = low
-        linked = near.any(axis=1)
-        return pd.DataFrame({"cls": cls, "links": (near @ weight).astype(np.int64), "root": cls[root]})[linked]
+        direction, directions, block = rows.direction.to_numpy(), rows.directions.to_numpy(), rows.block.to_numpy()
+        crossing = (rows["left"] != rows["right"]).to_numpy()
+        starts = np.flatnonzero(np.diff(rows.groupby(cell, sort=False).ngroup().to_numpy(), prepend=-1))
+        out = []
+        for at in map(slice, starts, np.append(starts[1:], len(rows))):
+            near = unit[at] @ unit[at].T >= cosine
+            np.fill_diagonal(near, False)
+            if crossing[at.start]:
+                near &= block[at, None] != block[None, at]
+            if not near.any():
+                continue
+            near &= ~_met_before(directions[at], direction[at.start])
+            root = np.arange(len(near))
+            while True:
+                low = np.minimum(root, np.where(near, root[None, :], len(root)).min(axis=1))
+                if (low == root).all():
+                    break
+                root = low
+            linked = near.any(axis=1)
+            out.append(pd.DataFrame({"cls": cls[at], "links": (near @ weight[at]).astype(np.int64), "root": cls[at][root]})[linked])
+        return pd.concat(out) if out else pd.DataFrame({"cls": [], "links": [], "root": []})
 
     return compare
 
 
+def _met_before(directions: np.ndarray, here: int) -> np.ndarray:
+    """Which pairs also share a direction before ``here``, where they are counted."""
+    earlier = [d[d < here] for d in directions]
+    _, column, count = np.unique(np.concatenate(earlier), return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    column = np.unique(column[shared], return_inverse=True)[1]
+    member = np.zeros((len(directions), int(column.max()) + 1 if len(column) else 0), np.float32)
+    member[np.repeat(np.arange(len(directions)), [len(d) for d in earlier])[shared], column] = 1
+    return (member @ member.T) > 0
+
+
 def link_vectors(vectors: DataFrame, *, cosine: float = 0.98, reach: float = 0.92, block: int = 128) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id``, ``kept``."""
     e = F.col("embedding")
@@ -135,7 +145,11 @@ def link_vectors(vectors: DataFrame, *, cosine: float = 0.98, reach: float = 0.9
               .withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("cls"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other")))
-    found = stored(member.groupBy(*cap, "left", "right").applyInPandas(_compare(cosine), "cls long, links long, root long"), "links")
+    # Small caps are dealt out many to a group, because each group costs a call; every cell of a crowded cap is its own.
+    groups = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 8
+    deal = F.when(F.col("blocks") > 1, F.xxhash64(*cap, "left", "right")).otherwise(F.pmod(F.xxhash64(*cap), F.lit(groups)))
+    found = stored(member.withColumn("deal", deal).groupBy("dim", "deal").applyInPandas(
+        _compare(cosine), "cls long, links long, root long"), "links")
     degree = found.groupBy("cls").agg(F.sum("links").alias("links"))
     component = connected(found, "cls", "root").withColumnRenamed("node", "cls")
     known = stored(classes.join(degree, "cls", "left").join(component, "cls", "left").select(
