@@ -109,7 +109,7 @@ def stale_folders(listing: DataFrame, idle_hours: int = 24) -> DataFrame:
     return (status.join(last, "folder").crossJoin(F.broadcast(now))
             .where(idle > idle_hours * 3_600_000_000)
             .select("folder", "last_modified", "n_parts",
-                    F.floor(micros / F.lit(3_600_000_000)).cast("long").alias("idle_hours")))
+                    F.floor(idle / F.lit(3_600_000_000)).cast("long").alias("idle_hours")))
 
 
 def stale_uncommitted_folders(spark: SparkSession, source_dir: str) -> DataFrame:
