@@ -13,15 +13,15 @@ CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
 
 
 class Node:
-    """An element: ``label`` names its tag, class and id; ``children`` holds nodes and strings."""
+    """An element: ``label`` names its tag, class and id, ``names`` holds them whole; ``children`` holds nodes and strings."""
 
-    __slots__ = ("tag", "words", "label", "children")
+    __slots__ = ("tag", "names", "label", "children")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]) -> None:
         self.tag = tag
         named = " ".join(v for k in ("class", "id", "role") if (v := attributes.get(k)))
-        self.words = frozenset("".join(c if c.isalnum() else " " for c in named.lower()).split()) if named else frozenset()
-        self.label = (tag, self.words)
+        self.names = frozenset(named.lower().split())
+        self.label = (tag, frozenset("".join(c if c.isalnum() else " " for c in named.lower()).split()) if named else frozenset())
         self.children: list[Node | str] = []
 
 

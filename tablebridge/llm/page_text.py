@@ -4,7 +4,8 @@ Pages of one host share a template.  They are dealt into groups of about ``GROUP
 same host, and in a group the document trees are aligned by simple tree matching.  A text block that
 sits in the same aligned node on nearly all pages is template; the aligned nodes whose text varies
 are slots, and the slot region that holds most of the text is the article.  Elements that HTML or their
-names mark as something else (menus, footers, adverts, forms, comments) never count as article.
+names mark as something else (menus, footers, adverts, forms, comments) never count as article, but a name
+on or around the largest marked article is taken as a name of the layout.
 
 A host with very many pages has many groups, so no task receives a whole host.  A page without fellows is
 judged by its own tree.  Odd input: a null or empty page has an empty text, a null or malformed address is a host of its
@@ -14,6 +15,7 @@ gives an empty result, and further columns are ignored.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pandas as pd
@@ -27,10 +29,11 @@ from .url_filter import parts
 GROUP_PAGES = 24
 TEMPLATE_SHARE = 0.8
 NEVER = frozenset("aside button footer form head iframe input nav noscript object option script select style svg template textarea".split())
-#: Words in a class, id or role that name parts of a page other than its article.
-OTHER = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer "
-                  "masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted recommended related "
-                  "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+_OTHER = ("ad|ads|advert|advertisement|adverts|banner|breadcrumb|breadcrumbs|comment|comments|consent|cookie|cookies|disclaimer|footer|"
+          "masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notices|pagination|popup|promo|promoted|recommended|related|"
+          "share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget")
+#: A class, id or role that names a part of a page other than its article: ``sidebar`` or ``related-posts``, but not ``has-sidebar``.
+OTHER = re.compile(rf"(?:{_OTHER})(?:[-_]+(?:{_OTHER}|area|buttons|links|list|posts|section|[0-9]+))*")
 
 
 class Block:
@@ -42,8 +45,37 @@ class Block:
         self.text, self.around, self.linked = text, around, linked
 
 
+def _others(node: Node) -> set[str]:
+    return {n for n in node.names if OTHER.fullmatch(n)} if node.tag != "body" else set()
+
+
+def _layout_names(root: Node) -> set[str]:
+    """Names that exclude nothing on this page, because they are on the largest marked article or around it.
+
+    Articles under such a name are small texts of their own (comments, teasers) if more text stands outside all such names.
+    """
+    size: Counter = Counter({None: 0})
+    names: dict[int | None, set[str]] = {None: set()}
+    stack: list[tuple] = [(root, set(), None, False)]
+    while stack:
+        node, around, mark, marked = stack.pop()
+        if others := _others(node):
+            around = around | others
+        if node.tag == "article" and marked != "article" or node.tag == "main" and not marked:
+            mark, marked = id(node), node.tag
+            names[mark] = around
+        for c in node.children:
+            if isinstance(c, str):
+                if mark is not None or not around:
+                    size[mark] += len(c.strip())
+            elif c.tag not in NEVER and c.tag != "a":
+                stack.append((c, around, mark, marked))
+    return names[max(size, key=lambda m: size[m])]
+
+
 def _blocks(root: Node) -> list[Block]:
     """Text blocks outside the excluded elements, in page order."""
+    layout = _layout_names(root)
     out: list[Block] = []
     text: list[str] = []
     linked = [0, 0]
@@ -66,7 +98,7 @@ def _blocks(root: Node) -> list[Block]:
             flush(around)
         elif item.tag == "br":
             text.append(" ")
-        elif not (item.tag in NEVER or item.words & OTHER and item.tag != "body" or item.tag == "header" and not in_article):
+        elif not (item.tag in NEVER or _others(item) - layout or item.tag == "header" and not in_article):
             in_link, in_article = in_link or item.tag == "a", in_article or item.tag in ("article", "main")
             inside = (*around, item) if item.tag in BLOCK else around
             if item.tag in BLOCK:

@@ -119,6 +119,14 @@ def test_page_text(spark):
     assert (got[30].text, got[31].n_chars, got[32].text) == ("", 0, "deep")
 
 
+def test_layout_names_keep_the_article():
+    pages = ["<body><article class='post no-sidebar'><p>whole text</article>", "<body><div class='content has-sidebar comments-open'><p>whole text</div>",
+             "<body><div class='content sidebar'><article class='notice'><p>whole text</article></div>",
+             "<body><div><p>whole text</div><div id=comments class=comments-area><article><p>nice</article></div>",
+             "<body><div><p>whole text</div><div class='cookie-banner'>ok?</div>"]
+    assert [page_text.extract([p]) for p in pages] == [["whole text"]] * len(pages)
+
+
 def test_mixing_meets_targets(docs, rows, empty):
     got = mixing.mix(docs).collect()
     size = {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t, *_ in rows}
