@@ -3,7 +3,7 @@
 Pages of one host share a template.  They are dealt into groups of about ``GROUP_PAGES`` pages of the
 same host, and in a group the document trees are aligned by simple tree matching.  A text block that
 sits in the same aligned node on nearly all pages is template; the aligned nodes whose text varies
-are slots, and the slot region that holds most of the text is the article.  Elements that HTML or their
+are slots.  The article is what ``article`` or ``main`` elements mark, else the smallest region that covers all slots.  Elements that HTML or their
 names mark as something else (menus, footers, adverts, forms, comments) never count as article, but a name
 on or around the largest marked article is taken as a name of the layout.
 
@@ -15,6 +15,7 @@ gives an empty result, and further columns are ignored.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 
@@ -110,31 +111,40 @@ def _blocks(root: Node) -> list[Block]:
     return out
 
 
-def _region(blocks: list[Block], template: set[int]) -> list[Block]:
-    """The blocks of the article: the largest marked article, else the densest region of varying text."""
-    weight: Counter = Counter()
-    for n, b in enumerate(blocks):
-        if n not in template and not b.linked:
-            weight.update({id(e): len(b.text) for e in b.around})
-    marked = {id(e): e for b in blocks for e in b.around if e.tag in ("article", "main")}
-    articles = [i for i, e in marked.items() if e.tag == "article"] or list(marked)
-    if articles:
-        best = max(articles, key=lambda i: weight[i])
-    else:
-        total = sum(len(b.text) for n, b in enumerate(blocks) if n not in template and not b.linked)
-        whole = [e for b in blocks for e in b.around if e.tag not in ("p", "li", "pre") and 4 * weight[id(e)] >= 3 * total]
-        if not whole:
-            return blocks
-        depth = {id(e): len(b.around[:b.around.index(e)]) for b in blocks for e in b.around}
-        best = max((id(e) for e in whole), key=lambda i: depth[i])
-    return [b for n, b in enumerate(blocks) if n not in template and any(id(e) == best for e in b.around)]
+def _marked(blocks: list[Block]) -> list[Block]:
+    """The blocks in the page's article elements, else in its main elements.
+
+    Several articles are parts of one text, except those that open with a link: they tease another page.
+    Where the largest one opens so too, the page is a list of articles, and all belong to it.
+    """
+    for tag in ("article", "main"):
+        within = [next((id(e) for e in b.around if e.tag == tag), None) for b in blocks]
+        size: Counter = Counter()
+        opens: dict[int, bool] = {}
+        for b, e in zip(blocks, within):
+            if e is not None:
+                size[e] += 0 if b.linked else len(b.text)
+                opens.setdefault(e, b.linked)
+        if size:
+            every = opens[max(size, key=lambda e: size[e])]
+            return [b for b, e in zip(blocks, within) if e is not None and (every or not opens[e])]
+    return []
+
+
+def _region(varying: list[Block]) -> list[Block]:
+    """The blocks of the smallest element that covers all text outside links."""
+    paths = [b.around for b in varying if not b.linked] or [b.around for b in varying]
+    shared = os.path.commonprefix([[id(e) for e in p] for p in paths])
+    return [b for b in varying if [id(e) for e in b.around[:len(shared)]] == shared]
 
 
 def extract(pages: list[str | None]) -> list[str]:
     """The main text of each page, given pages of one host."""
     trees = [parse(p) for p in pages]
     blocks = [_blocks(t) for t in trees]
-    places: list[list[tuple]] = [[] for _ in trees]
+    articles = [_marked(own) for own in blocks]
+    blocks = [article or own for article, own in zip(articles, blocks)]
+    places: list[list[tuple]] = [[(None, b.text) for b in own] for own in blocks]
     distinct = {p: i for i, p in enumerate(pages) if p}
     seen: Counter = Counter()
     if len(distinct) > 3:
@@ -146,8 +156,8 @@ def extract(pages: list[str | None]) -> list[str]:
         for i in distinct.values():
             seen.update({place for place in places[i] if place[0] is not None})
     constant = {place for place, n in seen.items() if n >= TEMPLATE_SHARE * len(distinct)}
-    return ["\n".join(b.text for b in _region(own, {n for n, place in enumerate(at) if place in constant}))
-            for own, at in zip(blocks, places)]
+    varying = [[b for b, place in zip(own, at) if place not in constant] for own, at in zip(blocks, places)]
+    return ["\n".join(b.text for b in (own if article else _region(own))) for article, own in zip(articles, varying)]
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

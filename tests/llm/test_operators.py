@@ -127,6 +127,14 @@ def test_layout_names_keep_the_article():
     assert [page_text.extract([p]) for p in pages] == [["whole text"]] * len(pages)
 
 
+def test_all_parts_of_an_article_are_kept():
+    few, many = "few words", "many more words " * 5 + "end"
+    teaser = "<article><h2><a href=x>Another page</a></h2><p>its start</article>"
+    pages = [f"<body><h1>Head</h1><p>{few}</p><ul><li>{many}</ul>", f"<body><article><h1>Head</h1><p>{few}</article><article><p>{many}</article>{teaser}"]
+    assert [page_text.extract([p]) for p in pages] == [[f"Head\n{few}\n{many}"]] * 2
+    assert page_text.extract([teaser * 2]) == ["Another page\nits start\nAnother page\nits start"]
+
+
 def test_mixing_meets_targets(docs, rows, empty):
     got = mixing.mix(docs).collect()
     size = {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t, *_ in rows}
