@@ -2,14 +2,15 @@
 
 Pages of one host share a template.  They are dealt into groups of about ``GROUP_PAGES`` pages of the
 same host, and in a group the document trees are aligned by simple tree matching.  A text block that
-sits in the same aligned node on nearly all pages is template; the aligned nodes whose text varies
+sits in the same aligned node on nearly all pages with different texts is template (inside a marked article:
+on all pages of many different articles), unless most of a page's text would be; the aligned nodes whose text varies
 are slots.  The article is what ``article`` or ``main`` elements mark, else the smallest region that covers all slots.  Elements that HTML or their
 names mark as something else (menus, footers, adverts, forms, comments) never count as article, but a name
 on or around the largest marked article is taken as a name of the layout.
 
 A host with very many pages has many groups, so no task receives a whole host.  A page without fellows is
 judged by its own tree.  Odd input: a null or empty page has an empty text, a null or malformed address is a host of its
-own, repeated rows are extracted alike (equal pages say nothing about the template), an empty table
+own, repeated rows are extracted alike (equal texts say nothing about the template), an empty table
 gives an empty result, and further columns are ignored.
 """
 
@@ -29,6 +30,8 @@ from .url_filter import parts
 
 GROUP_PAGES = 24
 TEMPLATE_SHARE = 0.8
+#: Inside marked articles, only what all of at least so many different articles repeat is template.
+ARTICLES = 10
 NEVER = frozenset("aside button footer form head iframe input nav noscript object option script select style svg template textarea".split())
 _OTHER = ("ad|ads|advert|advertisement|adverts|banner|breadcrumb|breadcrumbs|comment|comments|consent|cookie|cookies|disclaimer|footer|"
           "masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notices|pagination|popup|promo|promoted|recommended|related|"
@@ -138,26 +141,42 @@ def _region(varying: list[Block]) -> list[Block]:
     return [b for b in varying if [id(e) for e in b.around[:len(shared)]] == shared]
 
 
+def _template(trees: list[Node], texts: list[list[Block]], pages: list[int], least: int, share: float) -> dict[int, set[int]]:
+    """The numbers of the template blocks of each page: those that ``share`` of at least ``least`` different texts have in one place."""
+    different: dict[tuple, int] = {}
+    for i in pages:
+        if plain := tuple(b.text for b in texts[i] if not b.linked):
+            different.setdefault(plain, i)
+    if len(different) < least:
+        return {}
+    places: dict[int, list[tuple]] = {}
+    for i in pages:
+        pairs: dict[int, int] = {}
+        match([trees[min(different.values())]], [trees[i]], pairs)
+        places[i] = [(pairs.get(id(b.around[-1])), b.text) for b in texts[i]]
+    seen = Counter(place for i in different.values() for place in set(places[i]) if place[0] is not None)
+    constant = {place for place, n in seen.items() if n >= share * len(different)}
+    return {i: {n for n, place in enumerate(at) if place in constant} for i, at in places.items()}
+
+
 def extract(pages: list[str | None]) -> list[str]:
     """The main text of each page, given pages of one host."""
     trees = [parse(p) for p in pages]
     blocks = [_blocks(t) for t in trees]
     articles = [_marked(own) for own in blocks]
-    blocks = [article or own for article, own in zip(articles, blocks)]
-    places: list[list[tuple]] = [[(None, b.text) for b in own] for own in blocks]
-    distinct = {p: i for i, p in enumerate(pages) if p}
-    seen: Counter = Counter()
-    if len(distinct) > 3:
-        model = trees[min(distinct.values())]
-        for i, tree in enumerate(trees):
-            pairs: dict[int, int] = {}
-            match([model], [tree], pairs)
-            places[i] = [(pairs.get(id(b.around[-1])) if b.around else None, b.text) for b in blocks[i]]
-        for i in distinct.values():
-            seen.update({place for place in places[i] if place[0] is not None})
-    constant = {place for place, n in seen.items() if n >= TEMPLATE_SHARE * len(distinct)}
-    varying = [[b for b, place in zip(own, at) if place not in constant] for own, at in zip(blocks, places)]
-    return ["\n".join(b.text for b in (own if article else _region(own))) for article, own in zip(articles, varying)]
+    texts = [article or own for article, own in zip(articles, blocks)]
+    template = (_template(trees, texts, [i for i, a in enumerate(articles) if a], ARTICLES, 1)
+                | _template(trees, texts, [i for i, a in enumerate(articles) if not a], 4, TEMPLATE_SHARE))
+    out = []
+    for i, own in enumerate(texts):
+        constant = template.get(i, set())
+        plain = {n: len(b.text) for n, b in enumerate(own) if not b.linked}
+        if 2 * sum(plain.get(n, 0) for n in constant) > sum(plain.values()):
+            # Most of the text is no template: the pages share one article and differ in a counter or a date.
+            constant = set() if articles[i] else constant - plain.keys()
+        varying = [b for n, b in enumerate(own) if n not in constant]
+        out.append("\n".join(b.text for b in (varying if articles[i] else _region(varying))))
+    return out
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -135,6 +135,18 @@ def test_all_parts_of_an_article_are_kept():
     assert page_text.extract([teaser * 2]) == ["Another page\nits start\nAnother page\nits start"]
 
 
+def test_shared_articles_are_no_template():
+    story = "<h1>Head</h1><p>One story that all pages carry"
+    advert = "<div class=ad>{0}</div>"
+    want = "Head\nOne story that all pages carry"
+    for page in (f"<body>{advert}<article>{story}</article>", f"<body>{advert}<div>{story}</div>"):
+        assert page_text.extract([page.format(i) for i in range(20)]) == [want] * 20
+    for page in (f"<body><article>{story}<p>{{0}} views</article>", f"<body><div>{story}<p>{{0}} views</div>"):
+        assert page_text.extract([page.format(i) for i in range(20)]) == [f"{want}\n{i} views" for i in range(20)]
+    few = [f"<article><p>A frequent line<p>and the longer text number {i}</article>" for i in range(4)]
+    assert page_text.extract(few) == [f"A frequent line\nand the longer text number {i}" for i in range(4)]
+
+
 def test_mixing_meets_targets(docs, rows, empty):
     got = mixing.mix(docs).collect()
     size = {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t, *_ in rows}
