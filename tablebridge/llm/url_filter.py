@@ -3,12 +3,12 @@
 :func:`parts` splits an address into host and path.  :func:`matching_rule` finds
 the longest rule that fits.  Addresses that no rule judges are scored by
 gradient-boosted trees over lexical features of the address (lengths, depth, digit
-ratio, character entropy, parameter counts, and how often the host's suffix
-occurs among the labelled addresses).
+ratio, character entropy, parameter counts, and how many addresses and hosts of the
+whole table share the host's suffix).
 
 The trees are fitted on at most ``sample_rows`` labelled addresses, chosen by the
-smallest hash so that reruns agree.  Everything else is a column expression in one
-narrow pass over the table: no shuffle of the addresses and no Python on the executors.
+smallest hash so that reruns agree.  The suffixes are counted over all addresses in a
+pass of its own.  Everything else is a column expression, with no Python on the executors.
 
 Odd input: a null address, or one without ``://``, has an empty host and path and is
 scored like any other.  Repeated rows are judged alike, an empty table gives an empty
@@ -24,7 +24,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import table
+from .common import stored, table
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -117,15 +117,22 @@ FEATURES = ["n_chars", "n_host", "n_path", "depth", "n_labels", "hyphens", "digi
 
 
 def _vector(pages: DataFrame, suffixes: DataFrame) -> DataFrame:
-    # The suffix table has no more rows than the bounded sample it was counted on.
-    known = pages.withColumn("suffix", _suffix(2)).join(F.broadcast(suffixes), "suffix", "left")
+    known = pages.withColumn("suffix", _suffix(2)).join(suffixes, "suffix", "left")
     known = known.fillna(0.0, ["suffix_rows", "suffix_hosts"])
     return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(known)
 
 
-def fit(labelled: DataFrame, *, sample_rows: int = 8000, trees: int = 12, depth: int = 4,
+def count_suffixes(pages: DataFrame) -> DataFrame:
+    """One row per suffix of the column ``host``: logarithms of its numbers of rows and of different hosts."""
+    hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    # Stored, so that its size is known when a join with it is planned.
+    return stored(hosts.groupBy(_suffix(2).alias("suffix")).agg(
+        F.log1p(F.sum("n")).alias("suffix_rows"), F.log1p(F.count(F.lit(1))).alias("suffix_hosts")), "suffixes")
+
+
+def fit(labelled: DataFrame, suffixes: DataFrame, *, sample_rows: int = 8000, trees: int = 12, depth: int = 4,
         seed: int = 7) -> UrlModel:
-    """Fit the trees on rows with ``url`` and ``verdict``.
+    """Fit the trees on rows with ``url`` and ``verdict``; ``suffixes`` comes from :func:`count_suffixes`.
 
     At most ``sample_rows`` rows are used: those whose address has the smallest hash.
     """
@@ -137,12 +144,6 @@ def fit(labelled: DataFrame, *, sample_rows: int = 8000, trees: int = 12, depth:
     if len(seen) < 2:
         rows.unpersist()
         return UrlModel(None, None, "block" if seen == {1.0} else "allow")
-    suffixes = (rows.groupBy(_suffix(2).alias("suffix"))
-                .agg(F.log1p(F.count(F.lit(1))).alias("suffix_rows"),
-                     F.log1p(F.count_distinct("host")).alias("suffix_hosts")))
-    counted = suffixes.collect()  # bounded by the sample
-    suffixes = rows.sparkSession.createDataFrame(
-        [tuple(r) for r in counted], "suffix string, suffix_rows double, suffix_hosts double")
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed, stepSize=0.3).fit(
         _vector(rows, suffixes).select("features", "label"))
     rows.unpersist()
@@ -156,7 +157,7 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, **fitting) ->
     """
     split = pages.select("page_id", "url").withColumns(parts("url"))
     judged = split.withColumns({"rule": matching_rule(rules, "name"), "verdict": matching_rule(rules, "verdict")})
-    model = fit(judged, **fitting)
+    model = fit(judged, count_suffixes(split), **fitting)
     out = model.judge(judged.withColumns(lexical_features("url")))
     return out.select("page_id", "host", "path", "rule", F.coalesce("verdict", "learned").alias("verdict"))
 
