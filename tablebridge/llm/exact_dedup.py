@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import SPACES, python_ready, stored, table, text_or_empty
@@ -36,11 +36,11 @@ from .golomb import decode_sorted, encode_sorted
 FINGERPRINTS_PER_OWNER = 1_000_000
 
 
-def _facts(docs: DataFrame) -> DataFrame:
+def _facts(docs: DataFrame, row_id: Column) -> DataFrame:
     body = F.regexp_replace(text_or_empty(), SPACES, "")
-    return docs.select("doc_id", text_or_empty().alias("text"), body.alias("body")).select(
+    return docs.select("doc_id", text_or_empty().alias("text"), body.alias("body"), row_id.alias("row_id")).select(
         "doc_id", F.xxhash64("body").alias("fingerprint"), F.sha2("body", 256).alias("text_sha256"),
-        F.char_length("text").alias("n_chars"), F.monotonically_increasing_id().alias("row_id"))
+        F.char_length("text").alias("n_chars"), "row_id")
 
 
 def _messages(facts: DataFrame, owners: int) -> DataFrame:
@@ -104,9 +104,9 @@ def _suspects(messages: DataFrame, replies: DataFrame) -> DataFrame:
     return back.select("counts", "duplicate", "doc_ids").mapInArrow(unpack, "suspect long")
 
 
-def find_copies(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``."""
-    facts = stored(_facts(docs), "text-facts")
+def _judged(docs: DataFrame, row_id: Column) -> DataFrame:
+    """The result of :func:`find_copies` with the ``row_id`` of each row."""
+    facts = stored(_facts(docs, row_id), "text-facts")
     owners = facts.count() // FINGERPRINTS_PER_OWNER + 1
     messages = stored(_messages(facts, owners), "fingerprints")
     suspects = stored(_suspects(messages, answer_senders(messages)), "suspects")
@@ -121,15 +121,22 @@ def find_copies(docs: DataFrame) -> DataFrame:
     g = groups.select(F.col("text_sha256").alias("sha"), "n", "best")
     alone = F.col("sha").isNull()
     return facts.join(g, F.col("text_sha256") == F.col("sha"), "left").select(
-        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
+        "row_id", "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
         F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
         (alone | (F.col("row_id") == F.col("best.row_id"))).alias("kept"), "text_sha256")
 
 
+def find_copies(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``."""
+    return _judged(docs, F.monotonically_increasing_id()).drop("row_id")
+
+
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row keeps; ``doc_id`` must name one document."""
-    gone = find_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    """``docs`` without the rows whose text another row keeps; ``doc_id`` may be null or repeated."""
+    # The numbers are stored with the rows, because a second reading could number them otherwise.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    gone = _judged(rows, F.col("_row")).where(~F.col("kept")).select(F.col("row_id").alias("_gone"))
+    return rows.join(gone, F.col("_row") == F.col("_gone"), "left_anti").drop("_row")
 
 
 def copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:

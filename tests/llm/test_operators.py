@@ -135,6 +135,12 @@ def test_all_parts_of_an_article_are_kept():
     assert page_text.extract([teaser * 2]) == ["Another page\nits start\nAnother page\nits start"]
 
 
+def test_dropping_copies_keeps_one_row_of_each_text(spark):
+    rows = [(1, "same"), (1, "same"), (2, "sa me"), (None, "twice"), (None, "twice"), (None, "once"), (3, "twice"), (4, None), (4, "")]
+    got = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in got} == {(2, "sa me"), (3, "twice"), (None, "once"), (4, None)} and len(got) == 4
+
+
 def test_shared_articles_are_no_template():
     story = "<h1>Head</h1><p>One story that all pages carry"
     advert = "<div class=ad>{0}</div>"
