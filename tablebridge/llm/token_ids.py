@@ -71,10 +71,13 @@ class TextEncoder:
         return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _word(self, text: str) -> list[int] | None:
-        """Ids of Latin letters, which may follow a space and end in punctuation; None for any other text."""
+        """Ids of Latin letters, which may follow a space and end in punctuation; None for any other text.
+
+        \u0130 is left out: in lower case it ends in a mark, which joins the punctuation behind it.
+        """
         space = text[:1] == " "
         stem = text[space:].rstrip(MARKS)
-        if not stem.isalpha() or max(stem) >= "\u0250":
+        if not stem.isalpha() or max(stem) >= "\u0250" or "\u0130" in stem:
             return None
         marks = text[space + len(stem):]
         if marks not in self._marks:
