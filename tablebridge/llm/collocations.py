@@ -35,7 +35,7 @@ from .common import python_ready, stored, table
 END = b"\xff"
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + END * 10)
 #: A block has at most this many bytes, so fewer than 2**21 different words.
-BLOCK_BYTES = 4 * 2 ** 20
+BLOCK_BYTES = 2 ** 21
 LOCAL_BITS = 21
 FILTER_ENTRIES = 2 ** 20
 
@@ -119,8 +119,9 @@ def _filters(blocks: DataFrame, bits: int, quotient: int) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mask = np.uint64(2 ** LOCAL_BITS - 1)
         for batch in batches:
-            for ids, grams, times in zip(*batch.columns):
-                ids = np.append(0, ids.values.to_numpy(zero_copy_only=False)).astype(np.uint64)
+            for number, places, grams, times in zip(*batch.columns):
+                ids = np.zeros(number.as_py() + 1, np.uint64)
+                ids[places.values.field("pos").to_numpy() + 1] = places.values.field("id").to_numpy()
                 grams, times = np.frombuffer(grams.as_py(), np.uint64), np.frombuffer(times.as_py(), np.uint32)
                 local = [grams >> np.uint64(2 * LOCAL_BITS), grams >> np.uint64(LOCAL_BITS) & mask, grams & mask]
                 a, b, c = (ids[n.astype(np.int64)] for n in local)
@@ -134,7 +135,7 @@ def _filters(blocks: DataFrame, bits: int, quotient: int) -> DataFrame:
                                                                        pa.py_buffer(v)]) for v in (r, n)]
                 yield pa.RecordBatch.from_arrays([pa.array(q[first].astype(np.int64)), *cut], names=["quotient", "remainders", "counts"])
 
-    return blocks.select("ids", "grams", "gram_counts").mapInArrow(write, "quotient long, remainders binary, counts binary")
+    return blocks.select(F.size("words"), "ids", "grams", "gram_counts").mapInArrow(write, "quotient long, remainders binary, counts binary")
 
 
 def count_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -153,8 +154,9 @@ def count_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame
     size = blocks.agg(F.sum(F.length("grams"))).first()[0] or 0
     bits = max(1, number.bit_length())
     quotient = ngram_filter.quotient_bits(bits, size // 8, FILTER_ENTRIES)
-    ids = (entries.join(words.select("lang", "word", "id"), ["lang", "word"], "left").groupBy("block")
-           .agg(F.sort_array(F.collect_list(F.struct("pos", F.coalesce("id", F.lit(0)).alias("id")))).getField("id").alias("ids")))
+    # At most one entry per different word of a block.
+    ids = (entries.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block")
+           .agg(F.collect_list(F.struct("pos", "id")).alias("ids")))
 
     def merged(filters: pd.DataFrame) -> pd.DataFrame:
         r, n = ngram_filter.merge(np.frombuffer(b"".join(filters["remainders"]), np.uint64),
