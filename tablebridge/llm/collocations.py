@@ -3,10 +3,10 @@
 Every text is lower-cased (A-Z), split into pieces at punctuation and line ends, and the pieces into words.
 All contiguous pairs and triples of words are counted exactly:
 
-1. Each task numbers the words of a block of text itself and counts its n-grams by these numbers (:func:`count_blocks`).
+1. Each task writes its texts in blocks of word numbers; every block numbers its own words (:func:`number_blocks`).
 2. Words that are frequent enough to be in a phrase get numbers for the whole corpus.
-3. Each block's n-grams are written with these numbers into counting quotient filters (:mod:`.ngram_filter`), which
-   are merged per quotient.  A filter holds about as many counters at every size of the corpus.
+3. Each block counts the n-grams of such words and writes them into counting quotient filters
+   (:mod:`.ngram_filter`), which are merged per quotient.  A filter holds about as many counters at every size of the corpus.
 
 A phrase's score compares its count ``a`` with those of its two parts, ``l`` and ``r``, at the weakest cut:
 ``floor(10**6 * a * a / (l * r))``, in exact decimals.  A pair that mostly occurs inside one longer phrase is left out.
@@ -39,7 +39,7 @@ BLOCK_BYTES = 2 ** 21
 LOCAL_BITS = 21
 FILTER_ENTRIES = 2 ** 20
 
-BLOCK = "block long, lang string, words array<string>, counts array<long>, grams binary, gram_counts binary"
+BLOCK = "block long, lang string, words array<string>, counts array<long>, known int, numbers binary"
 
 
 def _words(data: bytes, size: int) -> Iterator[tuple[list[bytes], int]]:
@@ -53,8 +53,17 @@ def _words(data: bytes, size: int) -> Iterator[tuple[list[bytes], int]]:
         begin, before = end, words[-2:]
 
 
-def _grams(numbers: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray]:
-    """Different pairs and triples that end behind the first ``known`` words, packed and sorted, with their counts."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """All low bytes, then all second bytes and so on: the high ones are mostly zero and compress to nothing."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(numbers: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(numbers, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.uint64)
+
+
+def grams(numbers: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray]:
+    """Different pairs and triples of numbers above 0 that end behind the first ``known``, packed, with their counts."""
     a, b, c = numbers[:-2], numbers[1:-1], numbers[2:]
     bits = np.uint64(LOCAL_BITS)
     pairs, ends = numbers[:-1] << np.uint64(2 * LOCAL_BITS) | numbers[1:] << bits, numbers[1:] * numbers[:-1] > 0
@@ -65,8 +74,11 @@ def _grams(numbers: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([pairs[ends], triples[whole]]), return_counts=True)
 
 
-def count_blocks(docs: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
-    """Words and n-grams of the texts, counted block by block in the block's own word numbers."""
+def number_blocks(docs: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
+    """The texts as blocks of word numbers: 0 ends a piece, others are places in the block's ``words``, from 1.
+
+    The first ``known`` numbers repeat the end of the block before and are not in ``counts``.
+    """
 
     def blocks(texts: dict[str, list[bytes]], rows: Iterator[int]) -> Iterator[pa.RecordBatch]:
         for lang, some in texts.items():
@@ -74,15 +86,14 @@ def count_blocks(docs: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
             some.clear()
             for words, known in _words(data, size):
                 number = defaultdict(count(1).__next__, {END: 0})
-                numbers = np.fromiter(map(number.__getitem__, words), np.uint64, len(words))
-                grams, times = _grams(numbers, known)
-                counts = np.bincount(numbers[known:].astype(np.int64), minlength=len(number))[1:]
+                numbers = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+                counts = np.bincount(numbers[known:], minlength=len(number))[1:]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([TaskContext.get().partitionId() << 32 | next(rows)]), pa.array([lang]),
                      pa.array([list(number)[1:]], pa.list_(pa.binary())).cast(pa.list_(pa.string())),
                      pa.array([counts], pa.list_(pa.int64())),
-                     pa.array([grams.tobytes()]), pa.array([times.astype(np.uint32).tobytes()])],
-                    names=["block", "lang", "words", "counts", "grams", "gram_counts"])
+                     pa.array([known], pa.int32()), pa.array([_packed(numbers)])],
+                    names=["block", "lang", "words", "counts", "known", "numbers"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, texts, rows = 0, defaultdict(list), count()
@@ -116,26 +127,27 @@ def _numbered(words: DataFrame) -> tuple[DataFrame, int]:
 def _filters(blocks: DataFrame, bits: int, quotient: int) -> DataFrame:
     """One row per block and quotient: the sorted remainders of the block's n-grams, and their counts."""
 
+    width = -(-(3 * bits - quotient) // 8)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mask = np.uint64(2 ** LOCAL_BITS - 1)
         for batch in batches:
-            for number, places, grams, times in zip(*batch.columns):
-                ids = np.zeros(number.as_py() + 1, np.uint64)
+            for size, places, known, numbers in zip(*batch.columns):
+                ids = np.zeros(size.as_py() + 1, np.uint64)
                 ids[places.values.field("pos").to_numpy() + 1] = places.values.field("id").to_numpy()
-                grams, times = np.frombuffer(grams.as_py(), np.uint64), np.frombuffer(times.as_py(), np.uint32)
-                local = [grams >> np.uint64(2 * LOCAL_BITS), grams >> np.uint64(LOCAL_BITS) & mask, grams & mask]
-                a, b, c = (ids[n.astype(np.int64)] for n in local)
-                known = (a > 0) & (b > 0) & ((c > 0) | (local[2] == 0))
-                q, r = ngram_filter.split([a[known], b[known], c[known]], bits, quotient)
+                numbers = unpacked(numbers.as_py())
+                found, times = grams(numbers * (ids[numbers] > 0), known.as_py())
+                local = found >> np.uint64(2 * LOCAL_BITS), found >> np.uint64(LOCAL_BITS) & mask, found & mask
+                q, r = ngram_filter.split([ids[n] for n in local], bits, quotient)
                 order = np.lexsort((r, q))
-                q, r, n = q[order], r[order], times[known][order]
+                q, r, n = q[order], r[order], times[order].astype(np.uint32)
                 first = np.flatnonzero(np.append(True, q[1:] != q[:-1])) if len(q) else np.zeros(0, np.int64)
                 ends = np.append(first, len(q))
-                cut = [pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((ends * v.itemsize).astype(np.int32)),
-                                                                       pa.py_buffer(v)]) for v in (r, n)]
+                cut = [pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((ends * w).astype(np.int32)), pa.py_buffer(v)])
+                       for w, v in ((width, ngram_filter.narrow(r, width)), (4, n))]
                 yield pa.RecordBatch.from_arrays([pa.array(q[first].astype(np.int64)), *cut], names=["quotient", "remainders", "counts"])
 
-    return blocks.select(F.size("words"), "ids", "grams", "gram_counts").mapInArrow(write, "quotient long, remainders binary, counts binary")
+    return blocks.select(F.size("words"), "ids", "known", "numbers").mapInArrow(write, "quotient long, remainders binary, counts binary")
 
 
 def count_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -144,22 +156,23 @@ def count_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame
     Returns the words (``lang, word, times, id``), the phrases (``a, b, c, times``: numbers of words, ``c`` is 0 in a
     pair) and each language's number of words (``lang, n``).
     """
-    blocks = stored(count_blocks(docs), "phrase-blocks")
+    blocks = stored(number_blocks(docs), "phrase-blocks")
     entries = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts"))).select(
         "block", "lang", "pos", F.col("col.words").alias("word"), F.col("col.counts").alias("times"))
     totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
     words, number = _numbered(entries.groupBy("lang", "word").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count))
     words = stored(words, "word-numbers")
 
-    size = blocks.agg(F.sum(F.length("grams"))).first()[0] or 0
+    # A word begins two n-grams at most.
+    size = 2 * (blocks.agg(F.sum(F.length("numbers") / 4)).first()[0] or 0)
     bits = max(1, number.bit_length())
-    quotient = ngram_filter.quotient_bits(bits, size // 8, FILTER_ENTRIES)
+    quotient = ngram_filter.quotient_bits(bits, int(size), FILTER_ENTRIES)
     # At most one entry per different word of a block.
     ids = (entries.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block")
            .agg(F.collect_list(F.struct("pos", "id")).alias("ids")))
 
     def merged(filters: pd.DataFrame) -> pd.DataFrame:
-        r, n = ngram_filter.merge(np.frombuffer(b"".join(filters["remainders"]), np.uint64),
+        r, n = ngram_filter.merge(ngram_filter.widen(b"".join(filters["remainders"]), -(-(3 * bits - quotient) // 8)),
                                   np.frombuffer(b"".join(filters["counts"]), np.uint32).astype(np.int64))
         r, n = r[n >= min_count], n[n >= min_count]
         q = np.full(len(r), filters["quotient"].iloc[0], np.uint64)

@@ -57,6 +57,17 @@ def join(quotients: np.ndarray, remainders: np.ndarray, bits: int, quotient: int
     return unscramble([quotients << np.uint64(bits - quotient) | rest, remainders >> np.uint64(bits) & mask, remainders & mask], bits)
 
 
+def narrow(remainders: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of each remainder; the others are zero."""
+    return remainders.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def widen(remainders: bytes, width: int) -> np.ndarray:
+    whole = np.zeros((len(remainders) // width, 8), np.uint8)
+    whole[:, :width] = np.frombuffer(remainders, np.uint8).reshape(-1, width)
+    return whole.view("<u8").ravel()
+
+
 def merge(remainders: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One sorted filter from the entries of several: equal remainders add up their counts."""
     if not len(remainders):

@@ -58,9 +58,9 @@ def test_cut_texts_lose_and_repeat_nothing(spark, rows):
     totals = []
     for size in (7, 100, 10 ** 6):
         found = Counter()
-        for r in collocations.count_blocks(docs, size).collect():
+        for r in collocations.number_blocks(docs, size).collect():
             names = ["", *r.words]
-            for g, n in zip(np.frombuffer(r.grams, np.uint64).tolist(), np.frombuffer(r.gram_counts, np.uint32).tolist()):
+            for g, n in zip(*map(np.ndarray.tolist, collocations.grams(collocations.unpacked(r.numbers), r.known))):
                 found[r.lang, names[g >> 42], names[g >> 21 & 2 ** 21 - 1], names[g & 2 ** 21 - 1]] += n
             for w, n in zip(r.words, r.counts):
                 found[r.lang, w] += n
@@ -76,4 +76,6 @@ def test_filter_gives_the_words_back(bits):
         quotient = ngram_filter.quotient_bits(bits, entries, 2 ** 20)
         q, r = ngram_filter.split(words, bits, quotient)
         assert all((x == y).all() for x, y in zip(words, ngram_filter.join(q, r, bits, quotient)))
+        width = -(-(3 * bits - quotient) // 8)
+        assert (ngram_filter.widen(ngram_filter.narrow(r, width), width) == r).all()
         assert len(set(zip(q.tolist(), r.tolist()))) == len(set(zip(*(w.tolist() for w in words))))
