@@ -2,7 +2,7 @@
 
 * :func:`register_table` declares an external CSV table over existing headerless
   files, with the given names and types bound by position; nothing is copied.
-* :func:`publish_table` writes a frame as headerless CSV into a fresh version
+* :func:`publish_table` writes a Spark or pandas frame as headerless CSV into a fresh version
   folder ``<root>/<db>/<table>/v-<id>/``, switches the catalog entry to it, and
   only then retires the previous version.  A failed write leaves the old table
   readable, and a table can be republished from a query on itself.
@@ -19,11 +19,13 @@ from __future__ import annotations
 import re
 import uuid
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from .. import storage, workspace
 from ..dialect import reader_options
+from ..functions.client_frames import from_pandas
 from ..functions.storable import to_storable
 from ..sinks.csv_writer import write_csv
 
@@ -89,12 +91,17 @@ def _location(spark: SparkSession, db: str, table: str) -> str | None:
     return next((r["data_type"] for r in details if r["col_name"] == "Location"), None)
 
 
-def publish_table(spark: SparkSession, data: DataFrame, table: str, *, root: str,
+def publish_table(spark: SparkSession, data: DataFrame | pd.DataFrame, table: str, *, root: str,
                   db: str = "default", narrow: bool = False) -> str:
-    """Create or replace ``db.table`` with the rows of ``data`` as CSV files."""
+    """Create or replace ``db.table`` with the rows of ``data`` as CSV files.
+
+    A pandas frame's columns get the types of its dtypes (:mod:`tablebridge.functions.client_frames`).
+    """
     name = _qualified(db, table)
     if not spark.catalog.databaseExists(db):
         raise ValueError(f"database {db!r} does not exist")
+    if isinstance(data, pd.DataFrame):
+        data = from_pandas(spark, data)
     frame = to_storable(data, narrow=narrow)
     schema = frame.schema
     version = f"{_table_root(root, db, table)}/v-{uuid.uuid4().hex[:12]}"

@@ -125,16 +125,13 @@ def export_sizing(rows: DataFrame, block_chars: int = 50_000) -> DataFrame:
     The first row (smallest ``row_no``) is rendered as a headerless CSV line; its
     base64 length sets ``max(1, block_chars // width)`` rows per block.
     """
-    from ..sinks.csv_writer import render_lines
+    from ..sinks.csv_writer import csv_width
     from ..functions.storable import to_storable
-    data_cols = rows.columns
-    lines = render_lines(to_storable(rows).withColumn("_key", F.col("frame_id").cast("string"))
-                         .withColumn("_order", F.col("row_no")), data_cols)
-    first = lines.groupBy("_key").agg(F.min_by("_line", "_order").alias("first_line"),
-                                      F.count(F.lit(1)).alias("n_rows"))
-    width = F.ceil((F.octet_length("first_line") + 1) / 3) * 4
+    sized = to_storable(rows).withColumn("_width", csv_width(rows.columns))
+    first = sized.groupBy("frame_id").agg(F.min_by("_width", "row_no").alias("width"), F.count(F.lit(1)).alias("n_rows"))
+    width = F.ceil(F.col("width") / 3) * 4
     per_block = F.greatest(F.lit(1), F.floor(F.lit(block_chars) / width)).cast("long")
-    return first.select(F.col("_key").cast("long").alias("frame_id"), "n_rows",
+    return first.select("frame_id", "n_rows",
                         width.cast("long").alias("first_row_b64_chars"),
                         per_block.alias("rows_per_block"),
                         F.ceil(F.col("n_rows") / per_block).cast("long").alias("n_blocks"))

@@ -5,27 +5,32 @@ written to a hidden sibling folder and only then switched into place, so a frame
 may overwrite the very output it reads, and a failed job leaves the old output
 readable.
 
-Size-bounded parts: each row is rendered to its CSV line on the JVM
-(``to_csv``), then rows are packed greedily, in order, into bins of at most
-``target_bytes`` (header included).  A row wider than half the budget gets a bin
-of its own, so every closed bin holds more than half a budget and every part with
-more than one row stays within the target.  Bins become part files through a
-partitioned text write that the driver flattens into the final folder.
+For size-bounded parts the JVM measures each row's CSV line, and running sums of the widths give every row the
+number of its file.  Rows wider than half a file go to files of their own; all others fill files in row
+order.  A file with several rows so stays within ``target_bytes``, and on average files are at least half as large.
+One task then writes each file, straight into its output's folder.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import storage, workspace
 from ..dialect import writer_options
 from ..functions.storable import col, to_storable
+from ..operators.joins import join_summary, materialize
+from ..operators.sequence import running_sum
+
+#: Size of part files where the caller names none.
+PART_BYTES = 128 * 2 ** 20
+#: Folders that are moved, or tables that are declared, at the same time.
+CALLS = 8
 
 
 def _one_column_fix(df: DataFrame) -> DataFrame:
@@ -75,6 +80,33 @@ def _staging_for(target: str) -> str:
     return f"{parent}/.{name}.writing-{uuid.uuid4().hex[:12]}"
 
 
+def csv_width(names: list[str], null_value: str = "") -> Column:
+    """Bytes of the CSV line of these columns, line break included."""
+    opts = {k: v for k, v in writer_options(header=False, null_value=null_value).items() if k not in ("header", "lineSep")}
+    return F.octet_length(F.to_csv(F.struct(*[col(n) for n in names]), opts)) + 1
+
+
+def _spread(df: DataFrame, *, target_bytes: int, header_bytes: int, width: Column, order: Column | None) -> DataFrame:
+    """Deal rows with a ``_key`` to one partition per part file, in order."""
+    room = max(1, target_bytes - header_bytes)
+    wide = F.col("_width") > room // 2
+    rows = df.withColumns({"_at": F.monotonically_increasing_id() if order is None else order, "_width": width.cast("long")})
+    rows = rows.withColumns({"_short": F.when(wide, 0).otherwise(F.col("_width")), "_wide": wide.cast("long")})
+    rows = running_sum(rows, ["_key"], ["_at"], ["_short", "_wide"], ["_end", "_wides"])
+    # A file of short rows takes those that begin within a step; the last one begun still fits.
+    keys = rows.groupBy("_key").agg(F.greatest(room - F.max("_short"), F.lit(1)).alias("_step"), F.sum("_short").alias("_bytes"),
+                                    F.sum("_wide").alias("_own"))
+    keys = keys.withColumn("_files", F.ceil(F.col("_bytes") / F.col("_step")))
+    earlier = Window.orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+    keys = materialize(keys.select("_key", "_step", "_files", (F.col("_files") + F.col("_own")).alias("_n"),
+                                   F.coalesce(F.sum(F.col("_files") + F.col("_own")).over(earlier), F.lit(0)).alias("_first")))
+    files = keys.agg(F.sum("_n")).first()[0] or 1
+    number = F.col("_first") + F.when(F.col("_wide") == 1, F.col("_files") + F.col("_wides") - 1).otherwise(
+        F.floor((F.col("_end") - F.col("_short")) / F.col("_step")))
+    return (join_summary(rows, keys, "_key").repartitionById(int(files), number.cast("int"))
+            .sortWithinPartitions("_key", "_at").select(*[col(c) for c in df.columns]))
+
+
 def write_csv(df: DataFrame, path: str, *, header: bool = True, null_value: str = "",
               target_bytes: int | None = None) -> str:
     """Write ``df`` as a committed CSV part folder at ``path``, replacing it.
@@ -85,168 +117,45 @@ def write_csv(df: DataFrame, path: str, *, header: bool = True, null_value: str
     spark = df.sparkSession
     prepared = _one_column_fix(to_storable(df))
     staging = _staging_for(path)
-    if target_bytes is None:
-        (prepared.write.mode("errorifexists")
-         .options(**writer_options(header=header, null_value=null_value))
-         .csv(staging))
-    else:
-        keyed = prepared.withColumn("_key", F.lit("all"))
-        written = write_sized_lines(
-            render_lines(keyed, [c for c in prepared.columns], null_value=null_value),
-            staging_root=staging + ".bins", header=header_line(prepared.columns) if header else None,
-            target_bytes=target_bytes, single_key=True)
-        _assemble(spark, written.get("all", []), staging)
+    if target_bytes is not None:
+        names = prepared.columns
+        head = len(header_line(names).encode()) + 1 if header else 0
+        prepared = _spread(prepared.withColumn("_key", F.lit("all")), target_bytes=target_bytes, header_bytes=head,
+                           width=csv_width(names, null_value), order=None).drop("_key")
+    prepared.write.mode("errorifexists").options(**writer_options(header=header, null_value=null_value)).csv(staging)
     workspace.claim(spark, staging)
     return replace_output(spark, staging, path)
 
 
-def render_lines(df: DataFrame, data_cols: list[str], *, null_value: str = "") -> DataFrame:
-    """Keep ``_key`` (and ``_order`` / ``_header`` if present) and add the CSV line."""
-    opts = writer_options(header=False, null_value=null_value)
-    opts = {k: v for k, v in opts.items() if k not in ("header", "lineSep")}
-    line = F.to_csv(F.struct(*[col(c) for c in data_cols]), opts)
-    keep = [c for c in ("_key", "_order", "_header") if c in df.columns]
-    return df.select(*keep, line.alias("_line"))
-
-
-_BIN_SCHEMA = T.StructType([
-    T.StructField("_key", T.StringType()),
-    T.StructField("_bin", T.LongType()),
-    T.StructField("_seq", T.LongType()),
-    T.StructField("_line", T.StringType()),
-])
-
-
-def _bin_rows(target_bytes: float | None, header: str | None):
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = {"key": None, "bin": -1, "used": 0.0, "open": False, "seq": 0}
-        pid_base = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if pid_base is None:
-                pid_base = int(pdf["_pid"].iloc[0]) << 32
-            keys, bins, seqs, lines = [], [], [], []
-            has_hdr = "_header" in pdf.columns
-            for key, line, hdr in zip(pdf["_key"], pdf["_line"],
-                                      pdf["_header"] if has_hdr else [header] * len(pdf)):
-                w = len(line.encode("utf-8")) + 1
-                head = hdr if hdr is not None else None
-                budget = None if target_bytes is None else max(
-                    1.0, target_bytes - (len(head.encode("utf-8")) + 1 if head else 0))
-                new_key = key != state["key"]
-                big = budget is not None and w > budget / 2
-                if (new_key or not state["open"] or big or
-                        (budget is not None and state["used"] + w > budget)):
-                    state["bin"] += 1
-                    state["used"] = 0.0
-                    state["open"] = True
-                    state["key"] = key
-                    if head is not None:
-                        keys.append(key)
-                        bins.append(pid_base | state["bin"])
-                        seqs.append(state["seq"])
-                        lines.append(head)
-                        state["seq"] += 1
-                keys.append(key)
-                bins.append(pid_base | state["bin"])
-                seqs.append(state["seq"])
-                lines.append(line)
-                state["seq"] += 1
-                state["used"] += w
-                if big:
-                    state["open"] = False
-            yield pd.DataFrame({"_key": keys, "_bin": bins, "_seq": seqs, "_line": lines})
-    return pack
-
-
-def write_sized_lines(lines: DataFrame, *, staging_root: str, header: str | None,
-                      target_bytes: int | None, single_key: bool = False) -> dict[str, list[str]]:
-    """Pack rendered lines into part files per ``_key``.
-
-    ``lines`` has ``_key`` and ``_line`` (and optionally ``_order`` for the row
-    order within a key and ``_header`` for a per-key header).  Returns, per key,
-    the written part paths in row order.
-    """
-    spark = lines.sparkSession
-    if "_order" in lines.columns:
-        total = lines.select(F.sum(F.octet_length("_line") + 1)).first()[0] or 0
-        n = max(1, int(total // (128 * 1024 * 1024)) + 1)
-        arranged = lines.repartitionByRange(n, "_key", "_order").sortWithinPartitions("_key", "_order")
-    elif single_key:
-        arranged = lines
-    else:
-        arranged = lines.sortWithinPartitions("_key")
-    arranged = arranged.withColumn("_pid", F.spark_partition_id())
-    workspace.ship_package(spark)
-    binned = arranged.mapInPandas(_bin_rows(target_bytes, header), _BIN_SCHEMA)
-    # Every bin lives in one task, so the partitioned write needs no shuffle.
-    (binned.sortWithinPartitions("_key", "_bin", "_seq")
-     .select("_key", "_bin", "_line")
-     .write.mode("errorifexists").partitionBy("_key", "_bin").text(staging_root))
-    workspace.claim(spark, staging_root)
-    out: dict[str, list[str]] = {}
-    for kdir in storage.list_dir(spark, staging_root):
-        if not kdir.is_dir or not kdir.name.startswith("_key="):
-            continue
-        key = _unescape(kdir.name[len("_key="):])
-        parts = []
-        bdirs = [b for b in storage.list_dir(spark, kdir.path) if b.is_dir and b.name.startswith("_bin=")]
-        for bdir in sorted(bdirs, key=lambda b: int(b.name[len("_bin="):])):
-            for f in storage.list_dir(spark, bdir.path):
-                if not f.is_dir and f.name.startswith("part-"):
-                    parts.append(f.path)
-        out[key] = parts
-    return out
-
-
-def _unescape(value: str) -> str:
-    from urllib.parse import unquote
-    return unquote(value)
-
-
-def _assemble(spark: SparkSession, parts: list[str], folder: str) -> None:
-    """Move packed parts into a new committed folder, named in row order."""
-    storage.mkdirs(spark, folder)
-    for i, p in enumerate(parts):
-        storage.rename(spark, p, f"{folder}/part-{i:06d}.csv")
-    storage.touch(spark, f"{folder}/_SUCCESS")
-
-
-def write_csv_per_key(df: DataFrame, key_col: str, targets: dict[str, str], *,
-                      header: bool = True, null_value: str = "",
-                      target_bytes: int | None = None,
+def write_csv_per_key(df: DataFrame, key_col: str, target: Callable[[str], str] | None = None, *,
+                      header: bool = True, null_value: str = "", target_bytes: int = PART_BYTES,
                       order_col: str | None = None, keep_key: bool = True) -> dict[str, str]:
-    """Write one committed CSV folder per value of ``key_col`` in one job.
+    """Write one CSV folder per value of ``key_col`` in one job; returns key (as text) -> folder.
 
-    ``targets`` maps each key (as text) to its output path.  The key column
-    stays in the data unless ``keep_key`` is false.  Returns key -> path for the
-    outputs written.
+    ``target`` names each key's output, which the new folder replaces as a committed one; without it the folders
+    stay in a new shared folder.  The key column, which must not be null, stays in the data unless ``keep_key`` is false.
     """
     spark = df.sparkSession
-    data_cols = [c for c in df.columns if keep_key or c != key_col]
+    names = [c for c in df.columns if keep_key or c != key_col]
     prepared = to_storable(df)
-    if len(data_cols) == 1:
+    if len(names) == 1:
         # Same reason as _one_column_fix: keep NULL rows of a one-column output.
-        prepared = prepared.withColumn(
-            data_cols[0], F.coalesce(col(data_cols[0]).cast("string"), F.lit("")))
-    keyed = prepared.withColumn("_key", col(key_col).cast("string"))
-    if order_col is not None:
-        keyed = keyed.withColumn("_order", col(order_col))
+        prepared = prepared.withColumn(names[0], F.coalesce(col(names[0]).cast("string"), F.lit("")))
+    keyed = prepared.select(col(key_col).cast("string").alias("_key"), *[col(c) for c in prepared.columns])
+    head = len(header_line(names).encode()) + 1 if header else 0
+    placed = _spread(keyed, target_bytes=target_bytes, header_bytes=head, width=csv_width(names, null_value),
+                     order=None if order_col is None else col(order_col))
     run = workspace.new_dir(spark, "per-key")
-    written = write_sized_lines(
-        render_lines(keyed, data_cols, null_value=null_value), staging_root=run,
-        header=header_line(data_cols) if header else None, target_bytes=target_bytes)
-    done = {}
-    for key, parts in written.items():
-        target = targets.get(key)
-        if target is None:
-            continue
-        staging = _staging_for(target)
-        parent = staging.rsplit("/", 1)[0]
-        if not storage.exists(spark, parent):
-            storage.mkdirs(spark, parent)
-        _assemble(spark, parts, staging)
-        workspace.claim(spark, staging)
-        done[key] = replace_output(spark, staging, target)
-    return done
+    (placed.select("_key", *[col(n) for n in names]).write.partitionBy("_key")
+     .options(**writer_options(header=header, null_value=null_value)).csv(run))
+    workspace.claim(spark, run)
+    folders = {unquote(e.name.removeprefix("_key=")): e.path for e in storage.list_dir(spark, run) if e.is_dir}
+    if target is None:
+        return folders
+
+    def place(key: str) -> str:
+        storage.touch(spark, f"{folders[key]}/_SUCCESS")
+        return replace_output(spark, folders[key], target(key))
+
+    with ThreadPoolExecutor(CALLS) as calls:
+        return dict(zip(folders, calls.map(place, folders)))

@@ -188,3 +188,14 @@ def test_concat_aligns_by_name_and_keeps_duplicates(spark):
     assert out.columns == ["id", "s", "w"]
     assert sorted(out.collect(), key=str) == sorted(
         [(1, "x", None), (1, "x", None), (None, "y", 2.5)], key=str)
+
+
+def test_wide_and_short_rows_in_turn_keep_both_size_bounds(spark, scratch):
+    # Every second row is wider than half a part.
+    df = spark.range(200).select("id", F.when(F.col("id") % 2 == 0, F.repeat(F.lit("w"), 6_000)).otherwise("s").alias("pad"))
+    out = write_csv(df.repartition(5, "id"), f"{scratch}/turns.csv", target_bytes=10_000)
+    sizes = [e.size for e in storage.list_dir(spark, out) if e.name.endswith(".csv")]
+    assert max(sizes) <= 10_000 and len(sizes) <= -(-sum(sizes) // 5_000) + 1
+    assert read_parts(spark, out, schema=df.schema).exceptAll(df).isEmpty()
+    tiny = write_csv(df.limit(7), f"{scratch}/tiny.csv", target_bytes=1)
+    assert len([e for e in storage.list_dir(spark, tiny) if e.name.endswith(".csv")]) == 7
