@@ -2,7 +2,7 @@
 
 This is the only module that talks to the JVM gateway, so it needs a classic
 (non-Connect) ``SparkSession``.  Every call is a metadata operation on the
-driver; no data passes through it.
+driver; no data passes through it but small files and the starts of others.
 """
 
 from __future__ import annotations
@@ -85,6 +85,16 @@ def delete(spark: SparkSession, path: str, recursive: bool = True) -> bool:
     return bool(fs.delete(p, recursive))
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, or all if it has fewer."""
+    fs, p = _path(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readNBytes(size))
+    finally:
+        source.close()
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes, overwrite: bool = True) -> None:
     """Create a small file (markers, notes) with the given content."""
     fs, p = _path(spark, path)

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tablebridge import (CsvFormatError, IncompleteDatasetError, read_csv, read_parts, storage,
                          write_csv)
+from tablebridge.sources import csv_reader
 
 
 def put(spark, path, data: bytes):
@@ -199,3 +200,56 @@ def test_wide_and_short_rows_in_turn_keep_both_size_bounds(spark, scratch):
     assert read_parts(spark, out, schema=df.schema).exceptAll(df).isEmpty()
     tiny = write_csv(df.limit(7), f"{scratch}/tiny.csv", target_bytes=1)
     assert len([e for e in storage.list_dir(spark, tiny) if e.name.endswith(".csv")]) == 7
+
+
+@pytest.mark.parametrize("record", [b"1,2,,lost", b"1,2,", b'1,2,"', b'"a,b",",""",x'])
+@pytest.mark.parametrize("schema", [None, "a string, b string"])
+def test_over_long_record_is_an_error(spark, scratch, record, schema):
+    good = b'a,b\n"x,""y,","p\n,q"\nshort\n'
+    path = put(spark, f"{scratch}/long.csv", good)
+    assert rows(read_csv(spark, path, schema="a string, b string").fillna("-")) == [("short", "-"), ('x,"y,', "p\n,q")]
+    put(spark, path, good + record + b"\n")
+    spark.catalog.refreshByPath(path)
+    with pytest.raises(Exception):
+        read_csv(spark, path, schema=schema).count()
+
+
+@pytest.mark.parametrize("body", [b"", b"\n\r\n", b'"a\nb'])
+def test_part_without_a_whole_header_is_an_error(spark, scratch, body):
+    folder = committed(spark, f"{scratch}/head.csv", {"part-0.csv": b"a\n1\n", "part-1.csv": body})
+    with pytest.raises(CsvFormatError):
+        read_parts(spark, folder)
+
+
+def test_header_of_any_length_and_form(spark, scratch):
+    long = ",".join(f"column {i}" for i in range(20_000))
+    for body, want in [(b'\n\xef\xbb\xbf'[1:] + b'"a\nb",B,b,\r\n1,2,3,4', ["a\nb", "B", "b.1", "Unnamed: 3"]),
+                       (long.encode() + b"\n", long.split(",")), (b"only", ["only"])]:
+        assert csv_reader.header_of(spark, put(spark, f"{scratch}/h.csv", body), size=5) == want
+
+
+def test_names_that_differ_in_case_stay_apart(spark, scratch):
+    folder = committed(spark, f"{scratch}/case.csv", {"part-0.csv": b"a,b\n1,x\n", "part-1.csv": b"A,b\n2,y\n"})
+    df = read_parts(spark, folder)
+    assert df.columns == ["a", "b", "A.1"]
+    assert {tuple(r) for r in df.collect()} == {(1, "x", None), (None, "y", 2)}
+
+
+def test_row_numbers_hold_when_files_are_packed_otherwise(spark, scratch):
+    folder = committed(spark, f"{scratch}/pack.csv", {
+        f"part-{i}.csv": b"v\n" + b"".join(b"%d\n" % (4 * i + j) for j in range(4)) for i in range(6)})
+    df = read_parts(spark, folder, row_id="row_id")
+    packed = spark.conf.get("spark.sql.files.openCostInBytes")
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", str(2 ** 27))
+        assert sorted(map(tuple, df.collect())) == [(i, i) for i in range(24)]
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", packed)
+
+
+def test_stacking_settles_types_without_losing_values(spark):
+    frames = [spark.createDataFrame([(7, 1, 2, True)], "n long, wide long, d long, s boolean"),
+              spark.sql("SELECT 2.5D AS n, CAST('12345678901234567890123456789' AS DECIMAL(38,0)) AS wide, 'oops' AS d, 3 AS s")]
+    out = csv_reader.concat(frames)
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["double", "decimal(38,0)", "string", "string"]
+    assert [tuple(map(str, r)) for r in out.collect()] == [("7.0", "1", "2", "true"), ("2.5", "12345678901234567890123456789", "oops", "3")]
