@@ -6,8 +6,8 @@
   folder ``<root>/<db>/<table>/v-<id>/``, switches the catalog entry to it, and
   only then retires the previous version.  A failed write leaves the old table
   readable, and a table can be republished from a query on itself.
-* :func:`drop_table` removes the entry and the table's own version folders;
-  files registered from elsewhere are left in place.
+* :func:`drop_table` removes the entry and the table's own data, also in another session than the one that
+  published it; files registered from elsewhere are left in place.
 * :func:`query` runs SQL text and returns a lazy DataFrame.
 
 Names are checked before anything is written: a database or table name must be
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from .. import storage, workspace
 from ..dialect import reader_options
 from ..functions.client_frames import from_pandas
-from ..functions.storable import to_storable
+from ..functions.storable import quote_name, to_storable
 from ..sinks.csv_writer import write_csv
 
 # The end is written as "nothing follows", because "$" also accepts a trailing line break.
@@ -35,6 +35,8 @@ SAFE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(?![\s\S])")
 # SQL type names a table column may be declared with.
 _SIMPLE_TYPES = {"string", "int", "integer", "bigint", "smallint", "tinyint", "float",
                  "double", "boolean", "date", "timestamp", "timestamp_ntz", "binary"}
+#: Table property that is true if the table's files are its own.
+OWN_DATA = "tablebridge.owns_data"
 _DECIMAL = re.compile(r"^decimal\((\d+),(\d+)\)$")
 
 
@@ -63,9 +65,16 @@ def _qualified(db: str, table: str) -> str:
     return f"`{check_name(db, 'database')}`.`{check_name(table, 'table')}`"
 
 
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def register_table(spark: SparkSession, path: str, table: str, schema: T.StructType | str, *,
-                   db: str = "default", header: bool = False) -> str:
-    """Replace ``db.table`` with an external CSV table over ``path``."""
+                   db: str = "default", header: bool = False, own: bool = False) -> str:
+    """Replace ``db.table`` with an external CSV table over ``path``.
+
+    ``own`` says that the data belongs to the table, which the catalog remembers for :func:`drop_table`.
+    """
     name = _qualified(db, table)
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
@@ -73,22 +82,21 @@ def register_table(spark: SparkSession, path: str, table: str, schema: T.StructT
         raise ValueError(f"database {db!r} does not exist")
     if not storage.exists(spark, path):
         raise FileNotFoundError(path)
+    columns = ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    options = ", ".join(f"{_text(k)} = {_text(v)}" for k, v in reader_options(header=header).items())
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(f"{db}.{table}", path=path, source="csv", schema=schema,
-                              **reader_options(header=header))
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING csv OPTIONS ({options}) LOCATION {_text(storage.qualify(spark, path))} "
+              f"TBLPROPERTIES ({_text(OWN_DATA)} = '{str(own).lower()}')")
     return f"{db}.{table}"
 
 
-def _table_root(root: str, db: str, table: str) -> str:
-    return f"{root.rstrip('/')}/{db}/{table}"
-
-
-def _location(spark: SparkSession, db: str, table: str) -> str | None:
+def _location(spark: SparkSession, db: str, table: str) -> tuple[str, bool]:
+    """Where the table's data is, and whether it belongs to the table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_qualified(db, table)}").collect()
     # The table's own facts follow its columns, one of which may also be called Location.
     names = [r["col_name"] for r in rows]
-    details = rows[names.index("# Detailed Table Information"):]
-    return next((r["data_type"] for r in details if r["col_name"] == "Location"), None)
+    details = {r["col_name"]: r["data_type"] for r in rows[names.index("# Detailed Table Information"):]}
+    return details["Location"], f"{OWN_DATA}=true" in details.get("Table Properties", "")
 
 
 def publish_table(spark: SparkSession, data: DataFrame | pd.DataFrame, table: str, *, root: str,
@@ -104,22 +112,24 @@ def publish_table(spark: SparkSession, data: DataFrame | pd.DataFrame, table: st
         data = from_pandas(spark, data)
     frame = to_storable(data, narrow=narrow)
     schema = frame.schema
-    version = f"{_table_root(root, db, table)}/v-{uuid.uuid4().hex[:12]}"
+    version = f"{root.rstrip('/')}/{db}/{table}/v-{uuid.uuid4().hex[:12]}"
     write_csv(frame, version, header=False)
-    old = _location(spark, db, table) if spark.catalog.tableExists(f"{db}.{table}") else None
-    same = old is not None and spark.table(name).schema.simpleString() == schema.simpleString()
-    if same:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{storage.qualify(spark, version)}'")
+    old, own = _location(spark, db, table) if spark.catalog.tableExists(f"{db}.{table}") else (None, False)
+    if own and spark.table(name).schema.simpleString() == schema.simpleString():
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(storage.qualify(spark, version))}")
         spark.sql(f"REFRESH TABLE {name}")
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(f"{db}.{table}", path=version, source="csv", schema=schema,
-                                  **reader_options(header=False))
-    if old is not None and workspace.owns(spark, old) and storage.exists(spark, old):
-        storage.delete(spark, old, recursive=True)
+        register_table(spark, version, table, schema, db=db, own=True)
+    if own:
+        _remove(spark, old)
     return f"{db}.{table}"
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    if workspace.owns(spark, folder) and storage.exists(spark, folder):
+        storage.delete(spark, folder, recursive=True)
+
+
 def fresh_database(spark: SparkSession, root: str) -> str:
     """Create a database of a new, unique name whose tables live under ``root``."""
     db = f"tb_{uuid.uuid4().hex[:12]}"
@@ -127,17 +137,18 @@ def fresh_database(spark: SparkSession, root: str) -> str:
     return db
 
 
-def drop_table(spark: SparkSession, table: str, *, root: str, db: str = "default") -> bool:
-    """Drop ``db.table``; delete its files only if they are this library's versions."""
-    name = _qualified(db, table)
+def drop_table(spark: SparkSession, table: str, *, db: str = "default") -> bool:
+    """Drop ``db.table`` from any session; files registered from elsewhere stay.
+
+    The data of a published table is deleted if the running application wrote it.  Older data is never touched: what an
+    earlier application wrote stays in its folder for the store's owner.
+    """
     if not spark.catalog.tableExists(f"{db}.{table}"):
         return False
-    location = _location(spark, db, table)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    own_root = storage.qualify(spark, _table_root(root, db, table))
-    if location and storage.qualify(spark, location).startswith(own_root + "/") \
-            and workspace.owns(spark, location):
-        storage.delete(spark, location, recursive=True)
+    location, own = _location(spark, db, table)
+    spark.sql(f"DROP TABLE IF EXISTS {_qualified(db, table)}")
+    if own:
+        _remove(spark, location)
     return True
 
 

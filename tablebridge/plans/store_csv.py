@@ -135,15 +135,17 @@ def committed_part_facts(listing: DataFrame) -> DataFrame:
     return join_summary(parts.select("folder", "path", "name"), facts, "path")
 
 
-def folder_plan(listing: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def folder_plan(listing: DataFrame, part_facts: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(part plan, folder facts, failed folders) for every committed folder.
 
+    ``part_facts`` are the :func:`committed_part_facts`, if the caller has them.
+
     The part plan has one row per part of a loadable folder: ``folder``, ``path``,
     ``offset`` (row_id of its first record), ``folder_columns`` and
     ``folder_types``.  Types are merged from per-part column statistics, so no
     pass over the records is needed to type a folder.
     """
-    part_facts = committed_part_facts(listing)
+    part_facts = committed_part_facts(listing) if part_facts is None else part_facts
     bad = F.col("name").startswith("_") | F.col("name").startswith(".")
     failed_part = F.col("unterminated") | F.coalesce(F.col("n_long") > 0, F.lit(False))
     per_folder = part_facts.groupBy("folder").agg(

@@ -47,4 +47,4 @@ def test_published_frame_reads_back_through_sql(spark, scratch, frame):
     assert [tuple(r) for r in got] == WANT
     publish_table(spark, frame.iloc[:1], "frame", root=scratch, db=db)
     assert spark.table(name).count() == 1
-    assert drop_table(spark, "frame", root=scratch, db=db)
+    assert drop_table(spark, "frame", db=db)
