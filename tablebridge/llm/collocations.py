@@ -38,6 +38,8 @@ PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abc
 BLOCK_BYTES = 2 ** 21
 LOCAL_BITS = 21
 FILTER_ENTRIES = 2 ** 20
+#: Shares of a language's phrases that are ranked apart before the final ranking.
+SHARES = 64
 
 BLOCK = "block long, lang string, words array<string>, counts array<long>, known int, numbers binary"
 
@@ -216,13 +218,16 @@ def collocations(docs: DataFrame, *, min_count: int = 10, inside: int = 50, top:
     first = F.when(pair, _score("times", "n_a", "n_b")).otherwise(_score("times", "n_a", "bc"))
     found = found.withColumn("first", first).withColumn("second", F.when(~pair, _score("times", "ab", "n_c")))
     late = F.coalesce(F.col("second") < F.col("first"), F.lit(False))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (found.select("lang", F.concat_ws(" ", "word_a", "word_b", "word_c").alias("phrase"), F.col("times").alias("a"),
-                         F.when(late, F.col("ab")).otherwise(F.col("n_a")).alias("l"),
-                         F.when(late, F.col("n_c")).when(pair, F.col("n_b")).otherwise(F.col("bc")).alias("r"),
-                         F.least("first", "second").alias("score"))
-            .withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
-            .join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    found = (found.select("lang", F.concat_ws(" ", "word_a", "word_b", "word_c").alias("phrase"), F.col("times").alias("a"),
+                          F.when(late, F.col("ab")).otherwise(F.col("n_a")).alias("l"),
+                          F.when(late, F.col("n_c")).when(pair, F.col("n_b")).otherwise(F.col("bc")).alias("r"),
+                          F.least("first", "second").alias("score")))
+    # The best of a language are among the best of its shares, so no task sorts all phrases of a language.
+    found = found.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    for keys in (["lang", "share"], ["lang"]):
+        found = found.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")).where(F.col("rank") <= top)
+    return (found.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
 def phrases_of_documents(spark: SparkSession, folder: str) -> DataFrame:

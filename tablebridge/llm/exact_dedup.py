@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import SPACES, python_ready, stored, table, text_or_empty
+from .common import SPACES, numbered, python_ready, stored, table, text_or_empty
 from .golomb import decode_sorted, encode_sorted
 
 FINGERPRINTS_PER_OWNER = 1_000_000
@@ -111,7 +111,7 @@ def _judged(docs: DataFrame, row_id: Column) -> DataFrame:
     messages = stored(_messages(facts, owners), "fingerprints")
     suspects = stored(_suspects(messages, answer_senders(messages)), "suspects")
     # Only the suspects' texts are compared; grouping by the text compares its bytes.
-    confirmed = (docs.join(suspects, F.col("doc_id").eqNullSafe(F.col("suspect")), "left_semi")
+    confirmed = (docs.select("doc_id", "text").join(suspects, F.col("doc_id").eqNullSafe(F.col("suspect")), "left_semi")
                  .select(F.regexp_replace(text_or_empty(), SPACES, "").alias("body"))
                  .groupBy("body").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
                  .select(F.sha2("body", 256).alias("sha")))
@@ -133,10 +133,9 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text another row keeps; ``doc_id`` may be null or repeated."""
-    # The numbers are stored with the rows, because a second reading could number them otherwise.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    gone = _judged(rows, F.col("_row")).where(~F.col("kept")).select(F.col("row_id").alias("_gone"))
-    return rows.join(gone, F.col("_row") == F.col("_gone"), "left_anti").drop("_row")
+    rows, row = numbered(docs)
+    gone = _judged(rows, F.col(row)).where(~F.col("kept")).select(F.col("row_id").alias(row))
+    return rows.join(gone, row, "left_anti").select(*[F.col(c) for c in docs.columns])
 
 
 def copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import WORD, stored, table, text_or_empty
+from .common import WORD, free_name, stored, table, text_or_empty
 
 RANGE_ROWS = 200
 DIGIT = 10
@@ -106,10 +106,11 @@ def take(docs: DataFrame, **mixing) -> DataFrame:
 
     ``doc_id`` must name one document; rows that share an id are taken as often as the one taken most.
     """
-    times = (mix(docs, **mixing).where(F.col("times") > 0)
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.max("times").alias("_times")))
-    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_epoch", F.explode(F.sequence(F.lit(1), "_times"))).select(*[docs[c] for c in docs.columns]))
+    name = free_name(docs, "times")
+    times = mix(docs, **mixing).where("times > 0").groupBy("doc_id").agg(F.max("times").alias(name)).alias("t")
+    repeated = docs.alias("d").join(times, F.col("d.doc_id").eqNullSafe(F.col("t.doc_id"))).select("d.*", name)
+    return repeated.select("*", F.explode(F.sequence(F.lit(1), name)).alias(free_name(repeated, "epoch"))).select(
+        *[F.col(c) for c in docs.columns])
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected
-from .common import python_ready, stored, table
+from .common import numbered, python_ready, stored, table
 
 WIDTH = 5
 TOKENS = 64
@@ -291,9 +291,11 @@ def find_near_copies(docs: DataFrame, *, similarity: float = 0.75) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` with one document of each component; ``doc_id`` must name one document."""
-    gone = find_near_copies(docs, **settings).where(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    """``docs`` with one row of each component; ``doc_id`` may be null or repeated."""
+    rows, row = numbered(docs)
+    judged = find_near_copies(rows.select(F.col(row).alias("doc_id"), "text"), **settings)
+    gone = judged.where(~F.col("kept")).select(F.col("doc_id").alias(row))
+    return rows.join(gone, row, "left_anti").select(*[F.col(c) for c in docs.columns])
 
 
 def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import python_ready, stored, table
+from .common import free_name, python_ready, stored, table
 
 BITS = 20
 THRESHOLD = 0.3
@@ -92,13 +92,15 @@ def fit(labelled: DataFrame, **settings) -> tuple[np.ndarray, np.ndarray, float]
             i = np.flatnonzero(w)
             yield pd.DataFrame({"i": np.append(i, -1), "w": np.append(w[i], bias)})
 
-    model = python_ready(labelled).select("text", "toxic").coalesce(1).mapInPandas(train, "i long, w double").toPandas()
+    # One task trains, on rows that many tasks have picked out before.
+    rows = stored(python_ready(labelled).select("text", "toxic"), "training-rows")
+    model = rows.coalesce(1).mapInPandas(train, "i long, w double").toPandas()
     i, w = model.i.to_numpy(), model.w.to_numpy()
     return i[i >= 0], w[i >= 0], float(w[i < 0].sum()) if len(i) else -np.inf
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of ``docs`` and ``score``, the probability that ``text`` is toxic."""
+def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], keep: list[str], name: str = "score") -> DataFrame:
+    """The columns ``keep`` of ``docs`` and, as ``name``, the probability that ``text`` is toxic."""
     numbers, values, bias = model
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,12 +109,12 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], keep: li
         for batch in batches:
             margin = np.array([dense[features(t)].sum() + bias for t in batch.column(0).to_pylist()], float)
             scores = pa.array(1 / (1 + np.exp(-np.clip(margin, -700, 700))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], scores], names=[*keep, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], scores], names=[*keep, name])
 
     columns = docs.select(*[F.col(c) for c in keep])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema)
     return python_ready(docs).select(F.col("text").cast("string").alias("_scored"), *keep).mapInArrow(
-        run, f"{schema}, score double")
+        run, f"{schema}, {name} double")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -137,5 +139,5 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents whose score reaches ``threshold``."""
-    model = fit(training_rows(docs, labels))
-    return score(docs, model, docs.columns).where(F.col("score") < threshold).select(*[F.col(c) for c in docs.columns])
+    model, name = fit(training_rows(docs, labels)), free_name(docs, "score")
+    return score(docs, model, docs.columns, name).where(F.col(name) < threshold).drop(name)
