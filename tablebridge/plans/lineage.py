@@ -20,41 +20,24 @@ a round finds nothing new; it ends because there are finitely many pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import workspace
+from ..functions.table_names import table_names
 from ..operators.joins import materialize
 from .catalog_log import read
-from .sql_log import TABLE_REFERENCE, statements
-
-NAME = r"`?([A-Za-z_][A-Za-z0-9_]*)`?(?:\s*\.\s*`?([A-Za-z_][A-Za-z0-9_]*)`?)?"
-CREATE_AS = (r"(?is)^\s*create\s+(?:or\s+replace\s+)?(?:temp(?:orary)?\s+)?table\s+"
-             r"(?:if\s+not\s+exists\s+)?" + NAME + r"[\s\S]*?\bas\s*(?:\(\s*)?(?:select|with)\b")
-CTE_NAME = r"(?i)(?:\bwith|,)\s*(?:recursive\s+)?`?([A-Za-z_][A-Za-z0-9_]*)`?\s*(?:\([^)]*\)\s*)?as\s*\("
-
-
-def _qualified(first: Column, second: Column) -> tuple[Column, Column]:
-    db = F.when(second == "", F.lit("default")).otherwise(first)
-    tbl = F.when(second == "", first).otherwise(second)
-    return F.lower(db), F.lower(tbl)
-
+from .sql_log import statements
 
 def lineage_edges(sql: DataFrame) -> DataFrame:
     """Distinct (db_name, table_name, source_db, source_table) of every CTAS statement."""
-    stmts = sql.select(F.explode(statements(F.col("sql_text"))).alias("stmt")) \
-        .where(F.col("stmt").rlike(CREATE_AS))
-    db, tbl = _qualified(F.regexp_extract("stmt", CREATE_AS, 1), F.regexp_extract("stmt", CREATE_AS, 2))
-    # The query part starts after the target name; sources are the tables it reads.
-    body = F.regexp_replace("stmt", r"(?is)^\s*create\s+[\s\S]*?\btable\s+(?:if\s+not\s+exists\s+)?" + NAME, "")
-    ctes = F.transform(F.regexp_extract_all(body, F.lit(CTE_NAME), 1), lambda n: F.lower(n))
-    refs = stmts.select(db.alias("db_name"), tbl.alias("table_name"), ctes.alias("ctes"),
-                        F.explode(F.regexp_extract_all(body, F.lit(TABLE_REFERENCE), 0)).alias("ref"))
-    sdb, stbl = _qualified(F.regexp_extract("ref", TABLE_REFERENCE, 1),
-                           F.regexp_extract("ref", TABLE_REFERENCE, 2))
-    is_cte = (F.regexp_extract("ref", TABLE_REFERENCE, 2) == "") & F.array_contains("ctes", stbl)
-    return (refs.where(~is_cte)
-            .select("db_name", "table_name", sdb.alias("source_db"), stbl.alias("source_table"))
-            .distinct())
+    workspace.ship_package(sql.sparkSession)
+    # The log repeats the same statements many times.
+    texts = sql.select(F.explode(statements(F.col("sql_text"))).alias("statement")).where(F.col("statement").rlike(r"(?i)^\s*create\b")).distinct()
+    names = texts.select(table_names(F.col("statement")).alias("n")).where("n.created IS NOT NULL")
+    return (names.select("n.created", F.explode("n.read").alias("s"))
+            .select(F.col("created.db").alias("db_name"), F.col("created.tbl").alias("table_name"),
+                    F.col("s.db").alias("source_db"), F.col("s.tbl").alias("source_table")).distinct())
 
 
 def closure(edges: DataFrame) -> DataFrame:
