@@ -22,6 +22,8 @@ TOKEN = re.compile(rf"{PATH}|\d[\w.]*|\S")
 DEFINED = re.compile(rf"(?:\bwith|,)\s*(?:recursive\s+)?({NAME})\s*(?:\([^()]*\)\s*)?as\s*\(", re.I)
 CREATED = re.compile(rf"\s*create\s+(?:or\s+replace\s+)?(?:temp(?:orary)?\s+)?table\s+(?:if\s+not\s+exists\s+)?({PATH})"
                      r"(?:.*?\bas\b)?[\s(]*(?=\b(?:select|with|from|table|values)\b)(.*)", re.I | re.S)
+ENDED = re.compile(r"\s*(?:drop\s+table\s+(?:if\s+exists\s+)?|create\s+or\s+replace\s+(?:temp(?:orary)?\s+)?table\s+(?:if\s+not\s+exists\s+)?)"
+                   rf"({PATH})", re.I)
 #: Functions whose arguments may hold the word FROM.
 FROM_INSIDE = {"extract", "trim", "substring", "substr", "overlay"}
 #: Words that end a list of tables.
@@ -70,15 +72,28 @@ def created_from_query(statement: str) -> tuple[str, str] | None:
     return qualified(found[1]) if found else None
 
 
+def dropped_or_replaced(statement: str) -> tuple[str, str] | None:
+    """(database, table) whose content the statement ends, if it does."""
+    found = ENDED.match(statement)
+    return qualified(found[1]) if found else None
+
+
+def _pair(name: tuple[str, str] | None) -> dict[str, str] | None:
+    return name and {"db": name[0], "tbl": name[1]}
+
+
 def table_names(statement: Column) -> Column:
-    """A struct with the table ``created`` from a query (or NULL) and the tables ``read``, each as ``db`` and ``tbl``."""
-    @F.pandas_udf("created struct<db string, tbl string>, read array<struct<db string, tbl string>>")
+    """A struct of tables, each with ``db`` and ``tbl``.
+
+    ``created`` is the one created from a query and ``ended`` the one dropped or replaced, or NULL; ``read`` has those read.
+    """
+    @F.pandas_udf("created struct<db string, tbl string>, ended struct<db string, tbl string>, read array<struct<db string, tbl string>>")
     def names(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts.fillna(""):
-            created, body = created_from_query(text), CREATED.match(text)
+            body = CREATED.match(text)
             read = tables_read(body[2] if body else text)
-            rows.append((created and dict(zip(("db", "tbl"), created)), [{"db": d, "tbl": t} for d, t in sorted(read)]))
-        return pd.DataFrame(rows, columns=["created", "read"])
+            rows.append((_pair(created_from_query(text)), _pair(dropped_or_replaced(text)), [*map(_pair, sorted(read))]))
+        return pd.DataFrame(rows, columns=["created", "ended", "read"])
 
     return names(statement)
