@@ -9,6 +9,7 @@ import pytest
 
 from tablebridge import UnstorableColumn, drop_table, from_pandas, publish_table
 from tablebridge.catalog.tables import fresh_database
+from tablebridge.plans.frame_publish import column_facts, publish_each_frame
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +49,18 @@ def test_published_frame_reads_back_through_sql(spark, scratch, frame):
     publish_table(spark, frame.iloc[:1], "frame", root=scratch, db=db)
     assert spark.table(name).count() == 1
     assert drop_table(spark, "frame", db=db)
+
+
+def test_facts_of_many_tables_come_from_one_scan(spark, scratch):
+    rows = [(f, i, None if i else f"t{f}", -0.0 if i else 0.0) for f in range(-20, 20) for i in range(f % 3 + 1)]
+    frames = spark.createDataFrame(rows, "frame_id long, row_no long, label string, price double")
+    tables = publish_each_frame(frames, root=scratch)
+    facts = column_facts(spark, tables)
+    assert set(facts.inputFiles()) == {f for name in tables.values() for f in spark.table(name).inputFiles()}
+    got = {(r.frame_id, r.column_name): (r.position, r.sql_type, r.n_rows, r.n_nulls, r.n_distinct) for r in facts.collect()}
+    want = {}
+    for f in range(-20, 20):
+        n = f % 3 + 1
+        want |= {(f, "row_no"): (0, "bigint", n, 0, n), (f, "label"): (1, "string", n, n - 1, 1), (f, "price"): (2, "double", n, 0, 1)}
+    assert got == want
+    assert column_facts(spark, {}).count() == 0
