@@ -11,21 +11,21 @@ masked, text split at semicolons.  Names are lower-cased and an unqualified
 name is in ``default``.  Names a statement defines as common table expressions
 are not tables.
 
-The closure is semi-naive: each round joins only the pairs found in the round
-before with the edges, and keeps pairs not found yet.  Edges are distinct
-before the loop (the log repeats the same refresh many times), each round is
-checkpointed so the plan does not grow with the rounds, and the loop stops when
-a round finds nothing new; it ends because there are finitely many pairs.
+The ancestors of a table are kept as bits, 64 numbered tables to a row, since there may be nearly as many pairs as
+the square of the number of tables.  Each round hands the ancestors found in the round before to the tables built from
+them, and keeps those not seen yet.  Every round is stored, so the plan does not grow with the rounds, and the loop stops
+when a round finds nothing new; it ends because there are finitely many pairs.  Pairs are only spelled out in the result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import workspace
 from ..functions.table_names import table_names
-from ..operators.joins import materialize
+from ..operators.joins import join_summary, materialize
 from .catalog_log import read
 from .sql_log import statements
 
@@ -42,25 +42,37 @@ def lineage_edges(sql: DataFrame) -> DataFrame:
 
 def closure(edges: DataFrame) -> DataFrame:
     """Every (table, ancestor) pair reachable over ``edges``, with the fewest hops."""
+    spark = edges.sparkSession
     e = materialize(edges.select(F.struct("db_name", "table_name").alias("t"),
-                                 F.struct("source_db", "source_table").alias("s")).distinct())
-    found = materialize(e.withColumn("depth", F.lit(1)))
-    frontier = found
-    depth = 1
+                                 F.struct(F.col("source_db").alias("db_name"), F.col("source_table").alias("table_name")).alias("s")).distinct())
+    # Numbers are dense within each partition.
+    tables = materialize(e.select("t").union(e.select("s")).distinct().select(F.col("t").alias("name"), F.monotonically_increasing_id().alias("id")))
+    numbered = join_summary(join_summary(e, tables.select(F.col("name").alias("t"), F.col("id").alias("tbl")), "t"),
+                            tables.select(F.col("name").alias("s"), F.col("id").alias("via")), "s")
+    e = materialize(numbered.select("tbl", "via"))
+    # ``seen`` has the ancestors within ``depth`` hops, ``fresh`` those that take exactly as many.
+    first = e.groupBy("tbl", F.shiftright("via", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(via & 63 AS INT))")).alias("seen")).withColumn("fresh", F.col("seen"))
+    rounds, depth = workspace.new_dir(spark, "lineage"), 1
+    first.write.parquet(f"{rounds}/depth=1")
     while True:
-        depth += 1
-        step = (frontier.select("t", F.col("s").alias("via"))
-                .join(e.select(F.col("t").alias("via"), "s"), "via")
-                .select("t", "s").distinct()
-                .join(found.select("t", "s"), ["t", "s"], "left_anti")
-                .withColumn("depth", F.lit(depth)))
-        frontier = materialize(step)
-        if frontier.isEmpty():
+        state = spark.read.schema(first.schema).parquet(f"{rounds}/depth={depth}")
+        fresh = state.where("fresh != 0")
+        if fresh.isEmpty():
             break
-        found = materialize(found.unionByName(frontier))
-    return found.select(F.col("t.db_name").alias("db_name"), F.col("t.table_name").alias("table_name"),
-                        F.col("s.source_db").alias("depends_on_db"),
-                        F.col("s.source_table").alias("depends_on_table"), "depth")
+        handed = e.join(fresh.select(F.col("tbl").alias("via"), "word", "fresh"), "via").select("tbl", "word", F.lit(0).cast("long").alias("seen"), "fresh")
+        depth += 1
+        (state.select("tbl", "word", "seen", F.lit(0).cast("long").alias("fresh")).unionByName(handed)
+         .groupBy("tbl", "word").agg(F.bit_or("seen").alias("before"), F.bit_or("fresh").alias("now"))
+         .select("tbl", "word", F.expr("before | now").alias("seen"), F.expr("now & ~before").alias("fresh"))
+         .write.parquet(f"{rounds}/depth={depth}"))
+    found = spark.read.schema(T.StructType([*first.schema.fields, T.StructField("depth", T.IntegerType())])).parquet(rounds)
+    pairs = (found.where("fresh != 0").withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+             .where("getbit(fresh, bit) = 1").select("tbl", (F.shiftleft("word", 6) + F.col("bit")).alias("via"), "depth"))
+    named = join_summary(join_summary(pairs, tables.select(F.col("id").alias("tbl"), F.col("name").alias("t")), "tbl"),
+                         tables.select(F.col("id").alias("via"), F.col("name").alias("s")), "via")
+    return named.select("t.db_name", "t.table_name", F.col("s.db_name").alias("depends_on_db"),
+                        F.col("s.table_name").alias("depends_on_table"), "depth")
 
 
 def table_lineage_closure(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ The logged SQL texts are made up for the test.
 """
 
 import datetime as dt
+import os
 from collections import deque
 
+from tablebridge import workspace
 from tablebridge.plans import lineage
 
 TEXTS = [
@@ -55,3 +57,18 @@ def test_lineage_closure_matches_a_search(spark):
     got = {((r.db_name, r.table_name), (r.depends_on_db, r.depends_on_table)): r.depth
            for r in lineage.closure(lineage.lineage_edges(sql)).collect()}
     assert got == brute_force(EDGES)
+
+
+def _stored_bytes(spark):
+    folder = workspace.root(spark).removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(base, f)) for base, _, files in os.walk(folder) for f in files)
+
+
+def test_closure_does_not_store_pairs_again_in_every_round(spark):
+    # Each of 200 tables reads the next 20, in a ring: every table depends on every table.
+    edges = spark.range(200).selectExpr("'default' AS db_name", "concat('t', id) AS table_name", "'default' AS source_db",
+                                        "explode(transform(sequence(1, 20), k -> concat('t', (id + k) % 200))) AS source_table")
+    before = _stored_bytes(spark)
+    found = lineage.closure(edges)
+    assert _stored_bytes(spark) - before < 200 * 200 * 50
+    assert found.count() == 200 * 200
