@@ -72,3 +72,12 @@ def test_closure_does_not_store_pairs_again_in_every_round(spark):
     found = lineage.closure(edges)
     assert _stored_bytes(spark) - before < 200 * 200 * 50
     assert found.count() == 200 * 200
+
+
+def test_depth_is_the_shortest_way_over_many_tables(spark):
+    # Steps of one table or of twenty, and two tables at the end that read each other.
+    sources = {i: {i + 1, min(i + 20, 71)} for i in range(70)} | {70: {71}, 71: {70}}
+    edges = spark.createDataFrame([("d", f"t{t}", "d", f"t{s}") for t, ss in sources.items() for s in ss],
+                                  "db_name string, table_name string, source_db string, source_table string")
+    got = {(r.table_name, r.depends_on_table): r.depth for r in lineage.closure(edges).collect()}
+    assert got == {(f"t{t}", f"t{s}"): d for (t, s), d in brute_force(sources).items()}
