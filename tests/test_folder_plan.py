@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tablebridge.plans.store_csv import committed_parts, conflicts, folder_plan, load_folders
+from tablebridge.plans.store_csv import committed_parts, conflicts, folder_plan, load_folders, standalone_files
 
 
 def test_columns_and_types_stand_once_per_folder(spark):
@@ -32,7 +32,7 @@ def test_bodies_stay_where_they_are_read(spark, capsys):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
-        for files, path in ((committed_parts(listing), "/s/a.csv/p.csv"),):
+        for files, path in ((standalone_files(listing), "/u/b.csv"), (committed_parts(listing), "/s/a.csv/p.csv")):
             assert [r.path for r in files.collect()] == [path]
             files.explain()
             plan = capsys.readouterr().out
