@@ -20,7 +20,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,26 +74,47 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, *, epochs: int = 6, alp
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[r]
             z[i] += g - (np.sqrt(n[i] + g * g) - np.sqrt(n[i])) / alpha * w
             n[i] += g * g
-    w = weights(np.arange(2 ** BITS + 1))
-    return w[:-1], float(w[-1])
+    w, kept = np.zeros(2 ** BITS), np.flatnonzero(np.abs(z[:bias]) > l1)
+    w[kept] = weights(kept)
+    return w, float(weights(np.array([bias]))[0])
+
+
+def _few(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that a task holds few texts at a time."""
+    try:
+        for b in batches:
+            yield from (b.slice(at, rows) for at in range(0, b.num_rows, rows))
+    finally:
+        # The worker process lives on and may need the room for other work.
+        _HASHES.clear()
+
+
+def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in _few(batches):
+        sets = pa.array([features(t) for t in b.column(0).to_pylist()], pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([sets, b.column(1)], names=["features", "toxic"])
 
 
 def fit(labelled: DataFrame, **settings) -> tuple[np.ndarray, np.ndarray, float]:
     """Non-zero weight numbers, their weights and the bias, from rows with ``text`` and ``toxic``."""
 
-    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, labels = [], []
         for b in batches:
-            rows += [features(t) for t in b.text]
-            labels += b.toxic.tolist()
+            if b.num_rows:
+                # The sets stay in the batch's own memory.
+                sets = b.column(0)
+                rows += np.split(sets.flatten().to_numpy(), np.cumsum(sets.value_lengths().to_numpy())[:-1])
+                labels += b.column(1).to_pylist()
         if rows:
             w, bias = fit_ftrl(rows, np.array(labels, float), **settings)
             i = np.flatnonzero(w)
-            yield pd.DataFrame({"i": np.append(i, -1), "w": np.append(w[i], bias)})
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(i, -1)), pa.array(np.append(w[i], bias))], names=["i", "w"])
 
-    # One task trains, on rows that many tasks have picked out before.
-    rows = stored(python_ready(labelled).select("text", "toxic"), "training-rows")
-    model = rows.coalesce(1).mapInPandas(train, "i long, w double").toPandas()
+    # Many tasks pick out the rows and their features; one task trains and never holds a text.
+    chosen = python_ready(labelled).select(F.col("text").cast("string"), F.col("toxic").cast("double"))
+    rows = stored(chosen.mapInArrow(_feature_rows, "features array<int>, toxic double"), "training-rows")
+    model = rows.coalesce(1).mapInArrow(train, "i long, w double").toPandas()
     i, w = model.i.to_numpy(), model.w.to_numpy()
     return i[i >= 0], w[i >= 0], float(w[i < 0].sum()) if len(i) else -np.inf
 
@@ -106,7 +126,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], keep: li
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dense = np.zeros(2 ** BITS)
         dense[numbers] = values
-        for batch in batches:
+        for batch in _few(batches):
             margin = np.array([dense[features(t)].sum() + bias for t in batch.column(0).to_pylist()], float)
             scores = pa.array(1 / (1 + np.exp(-np.clip(margin, -700, 700))))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], scores], names=[*keep, name])
