@@ -1,8 +1,21 @@
 """File bodies reach the tokenizer in small pieces and are whole there again."""
 
+import pandas as pd
+
 from tablebridge.sources import store
 
 
+def test_python_gets_a_few_megabytes_at_a_time(spark):
+    files = spark.createDataFrame([("f", b"x" * 30_000_000)], "path string, body binary")
+
+    def measure(batches):
+        for b in batches:
+            yield pd.DataFrame({"n": [b.body.str.len().sum()]})
+
+    sizes = store._in_pieces(files).mapInPandas(measure, "n long")
+    assert max(r.n for r in sizes.collect()) < 12_000_000
+
+
 def test_bodies_travel_in_pieces_and_come_out_whole(spark):
     sizes = [0, 1, store.PIECE - 4, store.PIECE - 3, 5 * store.PIECE, 300_000]
     bodies = {f"f{i}": b"a\n" + b"x" * n + b"\n" for i, n in enumerate(sizes)} | {"none": None, "empty": b""}
